@@ -1,0 +1,53 @@
+"""Compare a Spark result with DuckDB SQL run over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.splitext(os.path.basename(path))[0]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v, places: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, places) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    return v
+
+
+def normalized(rows, places: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, places) for v in r) for r in rows)
+
+
+def assert_same(spark_df, sql: str, tables_dir: str, places: int = 6) -> None:
+    cols, expected = duckdb_rows(sql, tables_dir)
+    got = [tuple(r) for r in spark_df.select(*cols).collect()]
+    a, b = normalized(got, places), normalized(expected, places)
+    if a != b:
+        missing = list((b - a).items())[:5]
+        extra = list((a - b).items())[:5]
+        raise AssertionError(
+            f"rows differ: spark={sum(a.values())} duckdb={sum(b.values())}\n"
+            f"missing from spark: {missing}\nextra in spark: {extra}"
+        )
