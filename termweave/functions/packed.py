@@ -50,6 +50,6 @@ def parsed_fields(line: Column) -> dict[str, Column]:
     return {
         "term": term,
         "file_name": file_name,
-        "value": value_text.cast("double"),
+        "value": F.when(value_text.rlike(DECIMAL), value_text.try_cast("double")),
         "reason": reason,
     }

@@ -158,3 +158,30 @@ def numbered_document_lines(raw_lines: DataFrame, docs: DataFrame) -> DataFrame:
     return with_docs.select(
         "file_id", "collection_id", "file_name", "line_no", "line"
     ).unionByName(empty_docs)
+
+
+def _decoded(uri) -> F.Column:
+    """A percent-encoded file name decoded ('+' is literal in file names)."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
+def read_text_directory(spark: SparkSession, path: str) -> Corpus:
+    """A corpus from one flat directory of text files, keyed by file name.
+
+    Every visible file directly in ``path`` is a document named by its
+    base name; Spark's file listing skips subdirectories and names starting
+    with '_' or '.'.  Files are read line by line (compressed files are
+    decoded by their extension); bad bytes become U+FFFD.  A zero-byte file
+    yields no line, so the documents come from the scan's file listing,
+    which keeps empty files and so counts them in N.
+    """
+    text = spark.read.format("text").load(path)
+    listed = [(uri.rsplit("/", 1)[-1],) for uri in text.inputFiles()]
+    docs = spark.createDataFrame(listed, "encoded string").select(
+        _decoded(F.col("encoded")).alias("doc_id")
+    )
+    lines = text.select(
+        _decoded(F.col("_metadata.file_name")).alias("doc_id"),
+        F.make_valid_utf8(F.col("value")).alias("line"),
+    )
+    return Corpus(docs=docs, lines=lines, key="doc_id")

@@ -38,6 +38,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as Spark reports file paths."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
