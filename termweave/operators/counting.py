@@ -47,6 +47,16 @@ def corpus_size(corpus: Corpus) -> DataFrame:
     return corpus.docs.agg(F.count_distinct(corpus.key).alias("n_docs"))
 
 
+def document_count(corpus: Corpus) -> int:
+    """N as a number: the corpus's documents, counted once on the listing.
+
+    IDF needs this one scalar; as a literal it costs no join at all.
+    """
+    if corpus.n_docs is not None:
+        return corpus.n_docs
+    return corpus_size(corpus).first()["n_docs"]
+
+
 def document_frequency(tf: DataFrame) -> DataFrame:
     """``term, df`` from a table with one row per (term, document).
 
@@ -57,24 +67,19 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count("tf").alias("df"))
 
 
-def idf_column(df_col: F.Column, n_docs_col: F.Column) -> F.Column:
-    return F.log10(F.lit(1.0) + n_docs_col.cast("double") / df_col.cast("double"))
-
+def idf_column(df_col: F.Column, n_docs: int | F.Column) -> F.Column:
+    n = n_docs if isinstance(n_docs, F.Column) else F.lit(int(n_docs))
+    return F.log10(F.lit(1.0) + n.cast("double") / df_col.cast("double"))
 
-def inverse_document_frequency(tf: DataFrame, n_docs: DataFrame) -> DataFrame:
-    """``term, df, idf`` with idf = log10(1 + N / df).
 
-    ``n_docs`` is the one-row result of :func:`corpus_size`; joining it is
-    a one-row broadcast.
-    """
-    return (
-        document_frequency(tf)
-        .crossJoin(F.broadcast(n_docs))
-        .select("term", "df", idf_column(F.col("df"), F.col("n_docs")).alias("idf"))
+def inverse_document_frequency(tf: DataFrame, n_docs: int) -> DataFrame:
+    """``term, df, idf`` with idf = log10(1 + N / df); ``n_docs`` is N."""
+    return document_frequency(tf).select(
+        "term", "df", idf_column(F.col("df"), n_docs).alias("idf")
     )
 
 
-def tfidf_weights(tf: DataFrame, n_docs: DataFrame, key: str = "file_id") -> DataFrame:
+def tfidf_weights(tf: DataFrame, n_docs: int, key: str = "file_id") -> DataFrame:
     """The TF table's columns plus ``df, idf, tfidf``, one row per (term, document).
 
     Extra columns of the TF table (such as ``n`` or ``file_name``) are kept.
@@ -91,7 +96,7 @@ def tfidf_weights(tf: DataFrame, n_docs: DataFrame, key: str = "file_id") -> Dat
 def tfidf_index(corpus: Corpus) -> DataFrame:
     """``term, key, tfidf`` of a corpus, computed on the fly."""
     tf = term_frequency(corpus)
-    return tfidf_weights(tf, corpus_size(corpus), corpus.key).select(
+    return tfidf_weights(tf, document_count(corpus), corpus.key).select(
         "term", corpus.key, "tfidf"
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termweave import storage
 from termweave.functions.packed import ambiguous_file_name, packed_line
 from termweave.operators.counting import (
-    corpus_size,
+    document_count,
     doc_word_count,
     term_frequency,
     tfidf_index,
@@ -171,10 +171,7 @@ def build_index(
     )
     tf_path = run_stage(spark, f"{out_dir}/tf", lambda p: tf.write.parquet(p))
     stored_tf = spark.read.parquet(tf_path)
-    if n_docs is None:
-        n = corpus_size(corpus)
-    else:
-        n = spark.range(1).select(F.lit(n_docs).cast("long").alias("n_docs"))
+    n = document_count(corpus) if n_docs is None else n_docs
     index = (
         tfidf_weights(stored_tf, n, "file_id")
         .select("term", "file_id", "file_name", "tfidf")

@@ -14,6 +14,7 @@ from termweave.functions.text import tokens
 from termweave.operators import approx, changes, querylog, relevance, similarity, stats
 from termweave.operators.counting import (
     corpus_size as corpus_size_of,
+    document_count,
     doc_word_count,
     document_frequency as document_frequency_of,
     inverse_document_frequency as idf_of,
@@ -128,13 +129,13 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = _corpus(spark, tables_dir)
-    return idf_of(term_frequency(corpus), corpus_size_of(corpus))
+    return idf_of(term_frequency(corpus), document_count(corpus))
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = _corpus(spark, tables_dir)
     tf = with_tf(doc_word_count(corpus))
-    return tfidf_weights_of(tf, corpus_size_of(corpus)).select(
+    return tfidf_weights_of(tf, document_count(corpus)).select(
         "term", "file_id", "n", "tf", "df", "idf", "tfidf"
     )
 
@@ -158,7 +159,7 @@ def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = _corpus(spark, tables_dir)
-    return stats.vocabulary_stats(doc_word_count(corpus), corpus_size_of(corpus))
+    return stats.vocabulary_stats(doc_word_count(corpus), document_count(corpus))
 
 
 def top_terms_by_df(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,11 +27,19 @@ from termweave.sources.tables import read_table
 OFFSET_BLOCK_BITS = 26
 
 
+# A document listing up to this many rows is broadcast to filter lines
+# (about 16 bytes a row); a larger one is joined with salted keys.
+BROADCAST_DOCS_ROWS = 4_000_000
+# Salt values per document in that join, so no single file is one task.
+SALT_BUCKETS = 64
+
+
 @dataclass(frozen=True)
 class Corpus:
     docs: DataFrame
     lines: DataFrame
     key: str = "file_id"
+    n_docs: int | None = None
 
 
 def is_hidden(file_name) -> F.Column:
@@ -51,19 +59,38 @@ def listed_documents(collections: DataFrame, files: DataFrame) -> DataFrame:
     return f.where(is_doc).select("file_id", "collection_id", "file_name")
 
 
-def cleaned_lines(raw_lines: DataFrame, docs: DataFrame) -> DataFrame:
+def keep_document_rows(rows: DataFrame, doc_ids: DataFrame, n_docs: int, spread_by: str) -> DataFrame:
+    """Rows whose file_id is a document's, without putting a file in one task.
+
+    A listing of at most BROADCAST_DOCS_ROWS rows (checked by count) is
+    broadcast, so rows keep their partitioning.  A larger one is joined on
+    (file_id, salt): each listed file_id is repeated for SALT_BUCKETS salt
+    values and each row takes the salt of its ``spread_by`` column, so a
+    huge file is spread over SALT_BUCKETS tasks and later aggregations
+    still shuffle on their own keys.
+    """
+    if n_docs <= BROADCAST_DOCS_ROWS:
+        return rows.join(F.broadcast(doc_ids.select("file_id")), "file_id", "left_semi")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALT_BUCKETS)))
+    ids = doc_ids.select("file_id", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("_salt"))
+    return salted.join(ids.withColumn("_salt", F.col("_salt").cast("long")), ["file_id", "_salt"], "left_semi").drop("_salt")
+
+
+def cleaned_lines(raw_lines: DataFrame, docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     """De-duplicated, cleaned lines of the documents: ``file_id, line``.
 
-    A row repeated on (file_id, line_offset) is a retried read and counts
-    once.  The de-duplication shuffles on both columns, so a huge file is
-    spread over many tasks.  Lines of files that are not documents are
+    A row repeated on (file_id, line_offset) is a retried read (an exact
+    copy) and counts once.  The de-duplication is a hash aggregation on the
+    whole row, combined map-side and shuffled on all its columns, so a huge
+    file is spread over many tasks; that shuffle also spreads the
+    tokenizing that follows.  Lines of files that are not documents are
     dropped.  A byte-order mark opening a file and one trailing CR are
     removed; any other CR ends a line.
     """
-    dedup = raw_lines.select("file_id", "line_offset", "line").dropDuplicates(
-        ["file_id", "line_offset"]
-    )
-    kept = dedup.join(docs.select("file_id"), "file_id", "left_semi")
+    dedup = raw_lines.select("file_id", "line_offset", "line").distinct()
+    if n_docs is None:
+        n_docs = docs.count()
+    kept = keep_document_rows(dedup, docs, n_docs, "line_offset")
     return kept.select(
         "file_id",
         F.explode(split_cr(clean_stored_line(F.col("line"), F.col("line_offset")))).alias(
@@ -75,7 +102,8 @@ def cleaned_lines(raw_lines: DataFrame, docs: DataFrame) -> DataFrame:
 def file_corpus(collections: DataFrame, files: DataFrame, raw_lines: DataFrame) -> Corpus:
     """The corpus of listed files, keyed by file_id."""
     docs = listed_documents(collections, files)
-    return Corpus(docs=docs, lines=cleaned_lines(raw_lines, docs), key="file_id")
+    n_docs = docs.count()
+    return Corpus(docs=docs, lines=cleaned_lines(raw_lines, docs, n_docs), key="file_id", n_docs=n_docs)
 
 
 def read_file_corpus(spark: SparkSession, tables_dir: str) -> Corpus:
@@ -83,7 +111,7 @@ def read_file_corpus(spark: SparkSession, tables_dir: str) -> Corpus:
     return file_corpus(
         read_table(spark, tables_dir, "collections"),
         read_table(spark, tables_dir, "corpus_files"),
-        read_table(spark, tables_dir, "corpus_lines", spread=True),
+        read_table(spark, tables_dir, "corpus_lines"),
     )
 
 

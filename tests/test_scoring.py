@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termweave.operators.counting import (
     corpus_size,
     doc_word_count,
+    document_count,
     inverse_document_frequency,
     posting_lists,
     term_frequency,
@@ -64,7 +65,7 @@ def test_small_corpus_tables(spark, small):
     assert corpus_size(small).first().n_docs == 3
     w = {(r.term, r.doc_id): r for r in tfidf_weights(
         term_frequency(small).join(doc_word_count(small), ["term", "doc_id"]),
-        corpus_size(small),
+        document_count(small),
         "doc_id",
     ).collect()}
     expected = {
@@ -115,7 +116,7 @@ def test_match_terms_counts_repeats(spark, small):
 
 def test_idf_of_term_in_every_document(spark):
     corpus = text_corpus(spark.createDataFrame([("x", "a b"), ("y", "a")], "doc_id string, text string"), "doc_id")
-    idf = {r.term: r.idf for r in inverse_document_frequency(term_frequency(corpus), corpus_size(corpus)).collect()}
+    idf = {r.term: r.idf for r in inverse_document_frequency(term_frequency(corpus), document_count(corpus)).collect()}
     assert idf["a"] == pytest.approx(math.log10(2), abs=1e-15)
 
 
@@ -138,6 +139,6 @@ def test_null_text_is_an_empty_document(spark):
         spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string"), "doc_id"
     )
     assert corpus_size(corpus).first().n_docs == 2
-    idf = inverse_document_frequency(term_frequency(corpus), corpus_size(corpus)).first()
+    idf = inverse_document_frequency(term_frequency(corpus), document_count(corpus)).first()
     assert idf.idf == pytest.approx(math.log10(3))
     assert doc_word_count(corpus).where(F.col("doc_id") == 2).count() == 0
