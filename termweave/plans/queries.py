@@ -493,3 +493,8 @@ def documents_top_terms_per_lang(spark: SparkSession, tables_dir: str, k: int =
     counts = doc_word_count(corpus).join(table.select("doc_id", "lang"), "doc_id")
     df = counts.groupBy("lang", "term").agg(F.count("*").alias("df"))
     return stats.top_terms_per_group(df, "lang", k)
+
+
+def approx_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, index = _index(spark, tables_dir)
+    return similarity.approx_similar_pairs(index, 0.9)
