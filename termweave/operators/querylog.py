@@ -1,6 +1,7 @@
 """Analysis of the search log: cleaning, popularity, volume and delays.
 
-A logged request repeated on request_id is a retry and counts once.
+A logged request repeated on request_id is a retry, an exact copy of the
+row, and counts once (a hash de-duplication of the whole row).
 A query's pieces are its lower-cased text split at single spaces, empty
 pieces dropped; its normalized form joins the pieces with one space.
 """
@@ -28,7 +29,7 @@ def utc_day(ts: Column) -> Column:
 def clean_requests(log: DataFrame) -> DataFrame:
     """One row per request: ``request_id, collection_id, normalized_query,
     n_pieces, submitted_at, received_at, client_app``."""
-    once = log.dropDuplicates(["request_id"])
+    once = log.distinct()
     return once.select(
         "request_id",
         "collection_id",
@@ -42,7 +43,7 @@ def clean_requests(log: DataFrame) -> DataFrame:
 
 def query_terms(log: DataFrame) -> DataFrame:
     """``request_id, term, qtf``: each request's distinct pieces and repeats."""
-    once = log.dropDuplicates(["request_id"])
+    once = log.select("request_id", "query").distinct()
     return (
         once.select("request_id", F.explode(query_pieces(F.col("query"))).alias("term"))
         .groupBy("request_id", "term")

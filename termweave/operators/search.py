@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.text import normalized_query, query_pieces
+from termweave.sources.corpus import BROADCAST_DOCS_ROWS
 
 QUERY_TERMS_SCHEMA = "term string, qtf int"
 
@@ -108,8 +109,12 @@ def top_k_per_group(scores: DataFrame, groups: list[str], k: int, key: str = "fi
 
 
 def request_queries(requests: DataFrame) -> DataFrame:
-    """``request_id, collection_id, normalized_query`` once per request."""
-    return requests.dropDuplicates(["request_id"]).select(
+    """``request_id, collection_id, normalized_query`` once per request.
+
+    Rows repeated on request_id are exact copies, so a hash de-duplication
+    of the whole row keeps one.
+    """
+    return requests.select("request_id", "collection_id", "query").distinct().select(
         "request_id", "collection_id", normalized_query(F.col("query")).alias("normalized_query")
     )
 
@@ -120,6 +125,7 @@ def batch_top_documents(
     docs: DataFrame,
     k: int = 10,
     key: str = "file_id",
+    docs_rows: int | None = None,
 ) -> DataFrame:
     """Top-k documents for every request: ``request_id, rank, key, score``.
 
@@ -127,6 +133,8 @@ def batch_top_documents(
     collection_id searches all documents, else only that collection's.
     Identical (normalized query, collection) pairs are scored once, so a
     query asked by a tenth of all requests costs one search, not millions.
+    ``docs_rows``, the counted size of ``docs``, lets the listing be
+    broadcast when it is within BROADCAST_DOCS_ROWS.
     """
     reqs = request_queries(requests).where(F.col("normalized_query").isNotNull())
     queries = reqs.select("normalized_query", "collection_id").distinct()
@@ -139,9 +147,10 @@ def batch_top_documents(
         .groupBy("normalized_query", "collection_id", "term")
         .agg(F.count("*").alias("qtf"))
     )
-    located = index.select("term", key, "tfidf").join(
-        docs.select(key, F.col("collection_id").alias("doc_collection_id")), key
-    )
+    listing = docs.select(key, F.col("collection_id").alias("doc_collection_id"))
+    if docs_rows is not None and docs_rows <= BROADCAST_DOCS_ROWS:
+        listing = F.broadcast(listing)
+    located = index.select("term", key, "tfidf").join(listing, key)
     matched = qterms.join(located, "term").where(
         F.col("collection_id").isNull() | (F.col("collection_id") == F.col("doc_collection_id"))
     )

@@ -26,6 +26,7 @@ from termweave.operators.counting import (
 from termweave.operators.search import match_terms, search, sum_scores
 from termweave.sources.corpus import (
     Corpus,
+    attach_documents,
     is_hidden,
     listed_documents,
     numbered_document_lines,
@@ -47,9 +48,9 @@ def _output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/")
 
 
-def with_file_names(df: DataFrame, docs: DataFrame) -> DataFrame:
+def with_file_names(df: DataFrame, corpus: Corpus) -> DataFrame:
     """Attach each document's file_name (joined once, after aggregation)."""
-    return df.join(docs.select("file_id", "file_name"), "file_id")
+    return attach_documents(df, corpus, ["file_name"])
 
 
 def write_packed_text(df: DataFrame, path: str, value: str) -> None:
@@ -91,7 +92,7 @@ def doc_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = _output_dir(spark, out_dir, "doc_word_count")
     corpus = read_file_corpus(spark, tables_dir)
-    counts = with_file_names(doc_word_count(corpus), corpus.docs).select(
+    counts = with_file_names(doc_word_count(corpus), corpus).select(
         "term", "file_id", "file_name", "n"
     )
     counts.write.mode("errorifexists").parquet(f"{out}/counts")
@@ -108,7 +109,7 @@ def term_frequency_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = _output_dir(spark, out_dir, "term_frequency")
     corpus = read_file_corpus(spark, tables_dir)
-    tf = with_file_names(term_frequency(corpus), corpus.docs).select(
+    tf = with_file_names(term_frequency(corpus), corpus).select(
         "term", "file_id", "file_name", "tf"
     )
     tf.write.mode("errorifexists").parquet(f"{out}/tf")
@@ -166,7 +167,7 @@ def build_index(
     again after a stop finishes the build, and calling it after a complete
     build changes nothing.  Returns the index folder.
     """
-    tf = with_file_names(term_frequency(corpus), corpus.docs).select(
+    tf = with_file_names(term_frequency(corpus), corpus).select(
         "term", "file_id", "file_name", "tf"
     )
     tf_path = run_stage(spark, f"{out_dir}/tf", lambda p: tf.write.parquet(p))
@@ -230,7 +231,7 @@ def search_corpus_job(
     """
     out = _output_dir(spark, out_dir, "search_corpus")
     corpus = read_file_corpus(spark, tables_dir)
-    scores = with_file_names(search(spark, tfidf_index(corpus), query), corpus.docs).select(
+    scores = with_file_names(search(spark, tfidf_index(corpus), query), corpus).select(
         "file_id", "file_name", "score"
     )
     scores.write.mode("errorifexists").parquet(f"{out}/table")
@@ -294,7 +295,7 @@ def index_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = _output_dir(spark, out_dir, "index_export")
     corpus = read_file_corpus(spark, tables_dir)
-    index = with_file_names(tfidf_index(corpus), corpus.docs)
+    index = with_file_names(tfidf_index(corpus), corpus)
     index.write.mode("errorifexists").parquet(f"{out}/index")
     stored = spark.read.parquet(f"{out}/index")
     bad = ambiguous_file_name(F.col("file_name"))

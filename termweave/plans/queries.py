@@ -54,7 +54,7 @@ def _corpus(spark, tables_dir):
 
 def _index_with_names(spark, tables_dir):
     corpus = _corpus(spark, tables_dir)
-    return corpus, jobs.with_file_names(tfidf_index(corpus), corpus.docs)
+    return corpus, jobs.with_file_names(tfidf_index(corpus), corpus)
 
 
 # ------------------------------------------------------------------ jobs
@@ -96,7 +96,7 @@ def batch_search_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """Top-k documents of every logged request, stored keyed by request_id."""
     corpus, index = _index_with_names(spark, tables_dir)
     log = read_table(spark, tables_dir, "query_log")
-    results = batch_top_documents(log, index, corpus.docs, k)
+    results = batch_top_documents(log, index, corpus.docs, k, docs_rows=corpus.n_docs)
     out = jobs.storage.new_output_dir(spark, "batch_search")
     results.repartition("request_id").sortWithinPartitions("request_id", "rank").write.parquet(out)
     return spark.read.parquet(out)
@@ -146,7 +146,7 @@ def match_query_terms(spark: SparkSession, tables_dir: str, query: str | None =
 
 def top_documents(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY, k: int = 10) -> DataFrame:
     corpus = _corpus(spark, tables_dir)
-    scores = jobs.with_file_names(search(spark, tfidf_index(corpus), query), corpus.docs)
+    scores = jobs.with_file_names(search(spark, tfidf_index(corpus), query), corpus)
     return top_k(scores, k).select("rank", "file_id", "file_name", "score")
 
 
@@ -393,7 +393,7 @@ def retrieval_metrics_per_query(spark: SparkSession, tables_dir: str) -> DataFra
         F.lit(None).cast("long").alias("collection_id"),
         F.col("query"),
     ).distinct()
-    ranked = batch_top_documents(asked, index, corpus.docs, 10).select(
+    ranked = batch_top_documents(asked, index, corpus.docs, 10, docs_rows=corpus.n_docs).select(
         F.col("request_id").alias("query"), "rank", "file_id"
     )
     return relevance.retrieval_metrics(grades, ranked, 10)

@@ -19,7 +19,7 @@ def validation_report(collections: DataFrame, files: DataFrame, raw_lines: DataF
     are partial-then-final aggregations, so a huge file is never one task.
     """
     rows = raw_lines.groupBy("file_id").agg(F.count("*").alias("n_rows"))
-    distinct = raw_lines.select("file_id", "line_offset", "line").dropDuplicates(["file_id", "line_offset"])
+    distinct = raw_lines.select("file_id", "line_offset", "line").distinct()
     per_file = distinct.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
         F.sum(F.when(F.col("line").contains("�"), 1).otherwise(0)).alias("n_bad_lines"),

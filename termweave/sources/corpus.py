@@ -59,6 +59,18 @@ def listed_documents(collections: DataFrame, files: DataFrame) -> DataFrame:
     return f.where(is_doc).select("file_id", "collection_id", "file_name")
 
 
+def attach_documents(df: DataFrame, corpus: Corpus, columns: list[str]) -> DataFrame:
+    """Join document attributes (such as file_name) to rows keyed by document.
+
+    The listing is broadcast when its row count is within the bound, else
+    left to a shuffled join.
+    """
+    docs = corpus.docs.select(corpus.key, *columns)
+    if corpus.n_docs is not None and corpus.n_docs <= BROADCAST_DOCS_ROWS:
+        docs = F.broadcast(docs)
+    return df.join(docs, corpus.key)
+
+
 def keep_document_rows(rows: DataFrame, doc_ids: DataFrame, n_docs: int, spread_by: str) -> DataFrame:
     """Rows whose file_id is a document's, without putting a file in one task.
 
@@ -142,7 +154,7 @@ def numbered_document_lines(raw_lines: DataFrame, docs: DataFrame) -> DataFrame:
         raw_lines.select("file_id", "line_offset", "line")
         .withColumn("block", F.shiftright("line_offset", OFFSET_BLOCK_BITS))
         .repartition("file_id", "block")
-        .dropDuplicates(["file_id", "block", "line_offset"])
+        .distinct()
         .select(
             "file_id",
             "block",
