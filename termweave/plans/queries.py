@@ -498,3 +498,40 @@ def documents_top_terms_per_lang(spark: SparkSession, tables_dir: str, k: int =
 def approx_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, index = _index(spark, tables_dir)
     return similarity.approx_similar_pairs(index, 0.9)
+
+
+# ------------------------------------------------------------------ learning
+
+
+def kmeans_document_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Spherical k-means of the documents' unit TF-IDF vectors."""
+    from termweave.operators.learning import spherical_kmeans
+
+    _, index = _index(spark, tables_dir)
+    return spherical_kmeans(index, k)
+
+
+def topic_model(spark: SparkSession, tables_dir: str, topics: int = 8) -> DataFrame:
+    """Topic mixtures of every document with tokens; topic terms are stored beside them."""
+    from termweave.operators.learning import plsa_topics
+
+    mixtures, words = plsa_topics(doc_word_count(_corpus(spark, tables_dir)), topics)
+    out = jobs.storage.new_output_dir(spark, "topic_model")
+    words.write.parquet(f"{out}/topic_terms")
+    mixtures.write.parquet(f"{out}/mixtures")
+    return spark.read.parquet(f"{out}/mixtures")
+
+
+def learned_relevance_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a ranker on the graded labels and rank documents for every logged request."""
+    from termweave.operators import ranker
+
+    corpus = _corpus(spark, tables_dir)
+    index = tfidf_index(corpus)
+    norms = similarity.vector_norms(index, corpus.docs)
+    lengths = _doc_lengths(corpus).select("file_id", "collection_id", "n_tokens")
+    doc_stats = lengths.join(norms.select("file_id", "norm"), "file_id").checkpoint()
+    index = index.checkpoint()
+    grades = relevance.judged_grades(_judgments(spark, tables_dir))
+    model = ranker.fit_ranker(ranker.training_rows(grades, index, doc_stats))
+    return ranker.rerank(model, _requests(spark, tables_dir), index, doc_stats)
