@@ -36,6 +36,7 @@ from termweave.operators.search import (
 )
 from termweave.plans import jobs
 from termweave.sources.corpus import (
+    attach_documents,
     listed_documents,
     numbered_document_lines,
     read_file_corpus,
@@ -193,7 +194,7 @@ def collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _per_collection_weights(corpus):
     """tfidf with N and df counted within each collection."""
-    counts = doc_word_count(corpus).join(corpus.docs.select("file_id", "collection_id"), "file_id")
+    counts = attach_documents(doc_word_count(corpus), corpus, ["collection_id"])
     tf = with_tf(counts)
     n = corpus.docs.groupBy("collection_id").agg(F.count("*").alias("n_docs"))
     df = tf.groupBy("collection_id", "term").agg(F.count("tf").alias("df"))

@@ -139,7 +139,7 @@ def text_corpus(table: DataFrame, key: str, text: str = "text") -> Corpus:
     return Corpus(docs=docs, lines=lines, key=key)
 
 
-def numbered_document_lines(raw_lines: DataFrame, docs: DataFrame) -> DataFrame:
+def numbered_document_lines(raw_lines: DataFrame, docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     """Every document line with its 0-based position in the document.
 
     Lines are ordered by line_offset, then by position after CR splits.  A
@@ -187,7 +187,10 @@ def numbered_document_lines(raw_lines: DataFrame, docs: DataFrame) -> DataFrame:
     numbered = in_block.join(starts, ["file_id", "block"]).select(
         "file_id", (F.col("block_start") + F.col("pos_in_block")).alias("line_no"), "line"
     )
-    with_docs = numbered.join(docs, "file_id")
+    if n_docs is None:
+        n_docs = docs.count()
+    listing = F.broadcast(docs) if n_docs <= BROADCAST_DOCS_ROWS else docs
+    with_docs = numbered.join(listing, "file_id")
     empty_docs = docs.join(numbered.select("file_id"), "file_id", "left_anti").select(
         "file_id",
         "collection_id",
