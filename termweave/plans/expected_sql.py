@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what some analyses return, used to test them.
+"""DuckDB SQL stating what some analyses return (expected results), used to test them.
 
 Each ``<name>.sql`` file beside this module computes the named analysis
 over views named after the tables.  Shared definitions of the corpus
@@ -27,7 +27,7 @@ def statement(name: str) -> str:
     return body
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {
         p.stem: statement(p.stem)
         for p in sorted(HERE.glob("*.sql"))

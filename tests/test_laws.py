@@ -34,6 +34,7 @@ def test_scores_add_across_pieces(spark, corpus):
     both = {r.file_id: r.score for r in search(spark, index, "index report").collect()}
     one = {r.file_id: r.score for r in search(spark, index, "index").collect()}
     two = {r.file_id: r.score for r in search(spark, index, "report").collect()}
+    index.unpersist()
     for d, s in both.items():
         assert s == pytest.approx(one.get(d, 0.0) + two.get(d, 0.0), abs=1e-9)
     assert set(both) == set(one) | set(two)
@@ -43,6 +44,7 @@ def test_query_case_and_spacing_do_not_matter(spark, corpus):
     index = tfidf_index(corpus).cache()
     a = sorted((r.file_id, round(r.score, 9)) for r in search(spark, index, "index report").collect())
     b = sorted((r.file_id, round(r.score, 9)) for r in search(spark, index, "  INDEX   Report ").collect())
+    index.unpersist()
     assert a == b
 
 

@@ -12,6 +12,12 @@ from termweave.sources import corpus as corpus_module
 from termweave.sources.corpus import read_file_corpus
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    spark.catalog.clearCache()
+    yield
+
+
 def final_plan(df) -> str:
     df.collect()
     ep = df._jdf.queryExecution().executedPlan()
