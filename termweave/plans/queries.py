@@ -32,7 +32,6 @@ from termweave.operators.search import (
     search,
     sum_scores,
     top_k,
-    top_k_per_group,
 )
 from termweave.plans import jobs
 from termweave.sources.corpus import (
