@@ -23,7 +23,7 @@ from termweave.operators.counting import (
     tfidf_index,
     tfidf_weights,
 )
-from termweave.operators.search import match_terms, search, sum_scores
+from termweave.operators.search import match_terms, parse_query, search, sum_scores
 from termweave.sources.corpus import (
     Corpus,
     attach_documents,
@@ -371,3 +371,23 @@ def corpus_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         .parquet(f"{out}/bad_lines")
     )
     return stored
+
+
+def search_stored_index(
+    spark: SparkSession, build_dir: str, query: str | None, k: int | None = None
+) -> DataFrame:
+    """Score documents against a query from a completed index build.
+
+    The query's terms reach the Parquet scan of the term-sorted index as
+    an IN filter, so row groups without them are skipped; the query's
+    (term, qtf) rows, bounded by the query string, are broadcast.  Returns
+    ``file_id, file_name, score``, or the k best with a ``rank`` when k is
+    given.
+    """
+    from termweave.operators.search import QUERY_TERMS_SCHEMA, top_k
+
+    pieces = parse_query(spark, query)
+    q = spark.createDataFrame(pieces, QUERY_TERMS_SCHEMA)
+    index = read_index(spark, build_dir).where(F.col("term").isin([t for t, _ in pieces]))
+    scores = sum_scores(index.join(F.broadcast(q), "term"), ["file_id", "file_name"])
+    return scores if k is None else top_k(scores, k)

@@ -101,3 +101,15 @@ def test_stopped_build_resumes_to_the_same_index(spark, sf001, tmp_path):
 def test_new_build_refuses_existing_folder(spark, sf001, tmp_path):
     with pytest.raises(FileExistsError):
         jobs.tfidf_index_job(spark, sf001, str(tmp_path))
+
+
+def test_stored_index_search_equals_on_the_fly(spark, sf001, corpus, tmp_path):
+    out = str(tmp_path / "idx")
+    jobs.tfidf_index_job(spark, sf001, out)
+    stored = {r.file_id: r.score for r in jobs.search_stored_index(spark, out, "the license").collect()}
+    fly = {r.file_id: r.score for r in search(spark, tfidf_index(corpus), "the license").collect()}
+    assert set(stored) == set(fly)
+    for d, s in fly.items():
+        assert stored[d] == pytest.approx(s, abs=1e-9)
+    top = jobs.search_stored_index(spark, out, "the license", k=3).orderBy("rank").collect()
+    assert [r.rank for r in top] == [1, 2, 3]
