@@ -61,34 +61,42 @@ def _index_with_names(spark, tables_dir):
 
 
 def doc_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every term of every document; stored as a table and as sorted packed text."""
     return jobs.doc_word_count_job(spark, tables_dir)
 
 
 def term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-scaled term frequency of every (term, document); stored as a table and as sorted packed text."""
     return jobs.term_frequency_job(spark, tables_dir)
 
 
 def tfidf_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store the TF-IDF index of the whole corpus (TF stage, index stage, text stage)."""
     return jobs.tfidf_index_job(spark, tables_dir)
 
 
 def corpus_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated document-line table, empty documents included; other lines quarantined."""
     return jobs.corpus_ingest_job(spark, tables_dir)
 
 
 def search_corpus_job(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY) -> DataFrame:
+    """Score every document against one query straight from the files; scores stored as table and text."""
     return jobs.search_corpus_job(spark, tables_dir, query)
 
 
 def search_job(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY) -> DataFrame:
+    """Score file names against one query from the stored text index, every part file read."""
     return jobs.search_job(spark, tables_dir, query)
 
 
 def stored_postings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the stored index lines into typed rows; unparsable lines quarantined."""
     return jobs.stored_postings_ingest_job(spark, tables_dir)
 
 
 def index_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the index as packed text and return it as read back, checked against what was written."""
     return jobs.index_text_export(spark, tables_dir)
 
 
@@ -116,23 +124,28 @@ def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """N: the number of documents, empty ones included."""
     return corpus_size_of(_corpus(spark, tables_dir))
 
 
 def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each term with its (file_id, tf) postings, ordered by file_id."""
     return posting_lists_of(term_frequency(_corpus(spark, tables_dir)))
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents containing each term."""
     return document_frequency_of(term_frequency(_corpus(spark, tables_dir)))
 
 
 def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each term's df and idf = log10(1 + N / df)."""
     corpus = _corpus(spark, tables_dir)
     return idf_of(term_frequency(corpus), document_count(corpus))
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (term, document) weight with its parts n, tf, df and idf."""
     corpus = _corpus(spark, tables_dir)
     tf = with_tf(doc_word_count(corpus))
     return tfidf_weights_of(tf, document_count(corpus)).select(
@@ -141,16 +154,19 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_query_terms(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY) -> DataFrame:
+    """Index rows matching the pieces of one query, with the pieces' repeat counts."""
     return match_terms(spark, tfidf_index(_corpus(spark, tables_dir)), query)
 
 
 def top_documents(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY, k: int = 10) -> DataFrame:
+    """The k best documents for one query, ranked by rounded score then file_id."""
     corpus = _corpus(spark, tables_dir)
     scores = jobs.with_file_names(search(spark, tfidf_index(corpus), query), corpus)
     return top_k(scores, k).select("rank", "file_id", "file_name", "score")
 
 
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged request's distinct query pieces and their repeat counts."""
     return querylog.query_terms(read_table(spark, tables_dir, "query_log"))
 
 
@@ -158,15 +174,18 @@ def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term: total occurrences, document frequency, idf and largest count in one document."""
     corpus = _corpus(spark, tables_dir)
     return stats.vocabulary_stats(doc_word_count(corpus), document_count(corpus))
 
 
 def top_terms_by_df(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 terms found in the most documents."""
     return stats.top_terms_by_df(document_frequency(spark, tables_dir), 100)
 
 
 def rare_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms found in exactly one document, with that document and the count."""
     return stats.rare_terms(doc_word_count(_corpus(spark, tables_dir)))
 
 
@@ -175,10 +194,12 @@ def _doc_lengths(corpus):
 
 
 def doc_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, tokens and distinct terms of every document, empty ones included."""
     return _doc_lengths(_corpus(spark, tables_dir))
 
 
 def collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, empty documents, tokens and distinct terms of every collection."""
     corpus = _corpus(spark, tables_dir)
     return stats.collection_stats(
         read_table(spark, tables_dir, "collections"),
@@ -216,6 +237,7 @@ def per_collection_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def per_collection_search(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY) -> DataFrame:
+    """Scores of one query against each collection's own index."""
     weights = _per_collection_weights(_corpus(spark, tables_dir))
     pieces = parse_query(spark, query)
     q = spark.createDataFrame(pieces, QUERY_TERMS_SCHEMA)
@@ -241,22 +263,27 @@ def query_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popular_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent normalized queries of the log."""
     return querylog.popular_queries(_requests(spark, tables_dir), 50)
 
 
 def query_term_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests ask for each query piece, and how often in total."""
     return querylog.query_term_popularity(query_terms(spark, tables_dir))
 
 
 def hourly_query_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct normalized queries per UTC hour of submission."""
     return querylog.hourly_query_volume(_requests(spark, tables_dir))
 
 
 def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests logged more than an hour after they were submitted."""
     return querylog.late_requests(_requests(spark, tables_dir))
 
 
 def zero_hit_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized queries that no index term matches, with their request counts."""
     terms = doc_word_count(_corpus(spark, tables_dir)).select("term").distinct()
     return querylog.zero_hit_queries(_requests(spark, tables_dir), terms)
 
@@ -296,6 +323,7 @@ def index_merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed file: document or not, and what is wrong with its lines."""
     from termweave.plans.validation import validation_report
 
     return validation_report(
@@ -306,6 +334,7 @@ def corpus_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines read for file_ids the listing does not contain."""
     from termweave.plans.validation import orphan_lines as orphans
 
     return orphans(
@@ -322,10 +351,12 @@ def _stored(spark, tables_dir):
 
 
 def stored_postings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored index lines that cannot be parsed, with the reason."""
     return quarantined_postings(_stored(spark, tables_dir))
 
 
 def stored_index_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names in the stored index that match no current document."""
     docs = _start_state(spark, tables_dir)
     valid = valid_postings(_stored(spark, tables_dir))
     names = docs.select("file_name").distinct()
@@ -337,6 +368,7 @@ def stored_index_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_index_doc_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file name of the stored index: postings, distinct terms and weights."""
     valid = valid_postings(_stored(spark, tables_dir))
     return valid.groupBy("file_name").agg(
         F.count("*").alias("n_postings"),
@@ -347,6 +379,7 @@ def stored_index_doc_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_index_top_documents(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY, k: int = 10) -> DataFrame:
+    """The k best file names for one query from the stored text index."""
     valid = valid_postings(_stored(spark, tables_dir)).select("term", "file_name", "value")
     matched = match_terms(spark, valid, query, key="file_name", weight="value")
     scores = sum_scores(matched, ["file_name"], weight="value")
@@ -354,6 +387,7 @@ def stored_index_top_documents(spark: SparkSession, tables_dir: str, query: str
 
 
 def stored_vs_current_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored against current weights per (term, file name): appeared, vanished or both."""
     stored = (
         valid_postings(_stored(spark, tables_dir))
         .groupBy("term", "file_name")
@@ -378,14 +412,17 @@ def _judgments(spark, tables_dir):
 
 
 def judged_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One resolved grade per judged (normalized query, file)."""
     return relevance.judged_grades(_judgments(spark, tables_dir))
 
 
 def judgment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judged pairs graded by several assessors, and whether they agree."""
     return relevance.judgment_agreement(_judgments(spark, tables_dir))
 
 
 def retrieval_metrics_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision at 10, reciprocal rank and nDCG at 10 of the ranking of every judged query."""
     corpus, index = _index_with_names(spark, tables_dir)
     grades = relevance.judged_grades(_judgments(spark, tables_dir))
     asked = grades.select(
@@ -400,6 +437,7 @@ def retrieval_metrics_per_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def retrieval_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-query quality measures averaged into one row."""
     return relevance.metrics_summary(retrieval_metrics_per_query(spark, tables_dir))
 
 
@@ -412,26 +450,31 @@ def _index(spark, tables_dir):
 
 
 def doc_vector_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euclidean length of every document's TF-IDF vector (0 when it has no tokens)."""
     corpus, index = _index(spark, tables_dir)
     return similarity.vector_norms(index, corpus.docs)
 
 
 def doc_term_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's sparse TF-IDF vector as parallel term and weight arrays."""
     _, index = _index(spark, tables_dir)
     return similarity.term_vectors(index)
 
 
 def more_like_this(spark: SparkSession, tables_dir: str, file_id: int | None = None) -> DataFrame:
+    """The ten documents best matching a document's ten heaviest terms."""
     _, index = _index(spark, tables_dir)
     return similarity.more_like_this(spark, index, file_id)
 
 
 def document_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All document pairs with TF-IDF cosine of at least 0.9 (exact, prefix filtering)."""
     _, index = _index(spark, tables_dir)
     return similarity.similar_pairs(index, 0.9)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of documents linked by cosine of at least 0.9."""
     _, index = _index(spark, tables_dir)
     pairs = similarity.similar_pairs(index, 0.9).checkpoint()
     return similarity.near_duplicate_groups(pairs)
@@ -441,22 +484,27 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document frequency of every term estimated with HyperLogLog sketches."""
     return approx.approx_document_frequency(_corpus(spark, tables_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct terms per collection and overall, estimated with HyperLogLog."""
     return approx.approx_vocabulary_size(_corpus(spark, tables_dir), read_table(spark, tables_dir, "collections"))
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent terms from a one-pass frequent-items sketch."""
     return approx.approx_top_terms(_corpus(spark, tables_dir), 100)
 
 
 def approx_doc_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of document length in tokens."""
     return approx.approx_length_quantiles(doc_lengths(spark, tables_dir))
 
 
 def approx_distinct_queries_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct normalized queries per UTC day, estimated with HyperLogLog."""
     return approx.approx_distinct_queries_per_day(
         _requests(spark, tables_dir), querylog.utc_day(F.col("submitted_at"))
     )
@@ -470,24 +518,29 @@ def _documents_corpus(spark, tables_dir):
 
 
 def index_documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF index of the documents table, each row's text one document."""
     return tfidf_index(_documents_corpus(spark, tables_dir))
 
 
 def search_documents_table(spark: SparkSession, tables_dir: str, query: str | None = DOCUMENTS_QUERY) -> DataFrame:
+    """Scores of one query against the documents table."""
     return search(spark, tfidf_index(_documents_corpus(spark, tables_dir)), query, key="doc_id")
 
 
 def index_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF index of raw web pages, markup included."""
     pages = read_table(spark, tables_dir, "pages", spread=True)
     return tfidf_index(text_corpus(pages, "page_id", "html"))
 
 
 def index_conversations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF index of conversations, all turns of a conversation one document."""
     conv = read_table(spark, tables_dir, "conversations", spread=True).dropDuplicates()
     return tfidf_index(text_corpus(conv, "conv_id"))
 
 
 def documents_top_terms_per_lang(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The 20 terms found in the most documents of each language."""
     table = read_table(spark, tables_dir, "documents", spread=True)
     corpus = text_corpus(table, "doc_id")
     counts = doc_word_count(corpus).join(table.select("doc_id", "lang"), "doc_id")
@@ -496,6 +549,7 @@ def documents_top_terms_per_lang(spark: SparkSession, tables_dir: str, k: int =
 
 
 def approx_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most pairs with cosine of at least 0.9, from random-hyperplane hashing, verified exactly."""
     _, index = _index(spark, tables_dir)
     return similarity.approx_similar_pairs(index, 0.9)
 
