@@ -589,3 +589,10 @@ def learned_relevance_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     grades = relevance.judged_grades(_judgments(spark, tables_dir))
     model = ranker.fit_ranker(ranker.training_rows(grades, index, doc_stats))
     return ranker.rerank(model, _requests(spark, tables_dir), index, doc_stats)
+
+
+def search_stored_index(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY) -> DataFrame:
+    """Build the index once, then score one query from the stored build (terms pushed into the scan)."""
+    build = jobs.storage.new_output_dir(spark, "tfidf_index")
+    jobs.build_index(spark, _corpus(spark, tables_dir), build, text=False)
+    return jobs.search_stored_index(spark, build, query)
