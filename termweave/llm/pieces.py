@@ -5,8 +5,9 @@ position of the piece lattice.  Those scores are exact heuristics for an A*
 search from the end back to the start, so segmentations come out best first and
 little else is explored.
 
-No piece goes on past a space or over a line end, so a text's lattice is a chain
-of small ones.  Each chunk's n best paths are found once per worker process.
+No piece reaches from letters into other characters or over a space, so a
+text's lattice is a chain of small ones.  Each chunk's n best paths are found
+once per worker process.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from bisect import insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,12 +29,14 @@ from pyspark.sql.functions import arrow_udf
 from termweave.llm.common import texts_of
 
 BEST = 3
-KEPT_CHUNKS = 250_000
+KEPT_CHUNKS = 500_000
 KEPT_CHARS = 48
 OUTPUT_BYTES = 1 << 23
 BYTE_PENALTY = 10.0
 ID_TYPE = np.dtype("<u4")
-_CHUNKS = re.compile(r"\n| *[^ \n]+| +").findall
+NEVER = float("inf")
+#: Runs of letters, of other characters, and of spaces; only line ends stand alone.
+_CHUNKS = re.compile(r"\n| *[^\W\d_²]+| *(?:[\W\d_²](?<![ \n]))+| +").findall
 
 Path = tuple[float, bytes]
 
@@ -58,8 +62,8 @@ class PieceTable:
         model = SentencePieceProcessor(model_file=model_file)
         normal = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         texts = {i: model.id_to_piece(i).replace("▁", " ") for i in normal}
-        if any("\n" in t or " " in t.lstrip(" ") for t in texts.values()):
-            raise ValueError("pieces that reach over a space or a line end are not supported")
+        if any(len(_CHUNKS(t)) > 1 for t in texts.values()):
+            raise ValueError("pieces that join letters with other characters are not supported")
         own = {i: model.get_score(i) for i in normal}
         ranked = all(s == int(s) for s in own.values())
         scores = {texts[i]: -float(np.log(rank)) if ranked else own[i] for rank, i in enumerate(normal, 1)}
@@ -70,39 +74,95 @@ class PieceEncoder:
     """Finds and keeps the ``best`` segmentations of text chunks."""
 
     def __init__(self, pieces: PieceTable, best: int):
-        self.pieces, self.best = pieces, best
-        self._by_length = max(map(len, pieces.ids))
-        self._bytes = {t: np.array([i], ID_TYPE).tobytes() for t, i in pieces.ids.items()}
-        self._byte_score = min(pieces.scores.values()) - BYTE_PENALTY
-        self._kept: dict[str, list[Path]] = {}
+        self.best = best
+        # (cost, id) by piece; None for texts that only begin a piece
+        self._pieces = dict.fromkeys([t[:n] for t in pieces.ids for n in range(1, len(t))])
+        self._pieces |= {t: (-pieces.scores[t], np.array([i], ID_TYPE).tobytes()) for t, i in pieces.ids.items()}
+        self._byte_cost = BYTE_PENALTY - min(pieces.scores.values())
+        self._bytes = [np.array([i], ID_TYPE).tobytes() for i in pieces.byte_ids]
+        self._kept = _Chunks(self.best_path)
+
+    def _raw(self, char: str) -> tuple[float, bytes]:
+        """Cost and ids of a character that no piece spells."""
+        raw = [self._bytes[b] for b in char.encode()]
+        return self._byte_cost * len(raw), b"".join(raw)
+
+    def best_path(self, chunk: str) -> tuple[float, bytes, float]:
+        """Cost and ids of the chunk's best segmentation, and how much more the second best costs."""
+        pieces, size = self._pieces, len(chunk)
+        first, second = [0.0] + [NEVER] * size, [NEVER] * (size + 1)
+        back: list[tuple[int, bytes]] = [(0, b"")] * (size + 1)
+        for start in range(size):
+            low, high = first[start], second[start]
+            end = start
+            if not pieces.get(chunk[start]):
+                more, ids = self._raw(chunk[start])
+                cost, after = low + more, start + 1
+                if cost < first[after]:
+                    first[after], second[after], back[after] = cost, min(first[after], high + more), (start, ids)
+                elif cost < second[after]:
+                    second[after] = cost
+            while end < size:
+                end += 1
+                piece = pieces.get(chunk[start:end], 0)
+                if piece:
+                    cost = low + piece[0]
+                    if cost < first[end]:
+                        second[end] = min(first[end], high + piece[0])
+                        first[end] = cost
+                        back[end] = start, piece[1]
+                    elif cost < second[end]:
+                        second[end] = cost
+                elif piece == 0:
+                    break
+        at, ids = size, b""
+        while at:
+            at, piece = back[at]
+            ids = piece + ids
+        return first[size], ids, second[size] - first[size]
+
+    def _lattice(self, chunk: str) -> list[list[tuple[int, float, bytes]]]:
+        """For each position the pieces that end there: (start, cost, id)."""
+        pieces, size = self._pieces, len(chunk)
+        into: list[list[tuple[int, float, bytes]]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            for end in range(start + 1, size + 1):
+                piece = pieces.get(chunk[start:end], 0)
+                if piece:
+                    into[end].append((start, *piece))
+                elif piece == 0:
+                    break
+            if not pieces.get(chunk[start]):
+                into[start + 1].append((start, *self._raw(chunk[start])))
+        return into
 
     def chunk_paths(self, chunk: str) -> list[Path]:
-        """The chunk's best segmentations as (score, ids), best first."""
-        scores, ids, size = self.pieces.scores, self._bytes, len(chunk)
-        forward = [0.0] * (size + 1)
-        into: list[list[tuple[int, float, bytes]]] = [[]]
-        for end in range(1, size + 1):
-            edges = []
-            for start in range(max(0, end - self._by_length), end):
-                piece = chunk[start:end]
-                if piece in scores:
-                    edges.append((start, scores[piece], ids[piece]))
-            if not edges or edges[-1][0] != end - 1:
-                raw = [self.pieces.byte_ids[b] for b in chunk[end - 1].encode()]
-                edges.append((end - 1, self._byte_score * len(raw), np.array(raw, ID_TYPE).tobytes()))
-            forward[end] = max([forward[start] + score for start, score, _ in edges])
-            into.append(edges)
+        """The chunk's best segmentations as (cost, ids), cheapest first."""
+        into = self._lattice(chunk)
+        forward, back = [0.0], [None]
+        for edges in into[1:]:
+            cost, edge = min([(forward[e[0]] + e[1], e) for e in edges])
+            forward.append(cost)
+            back.append(edge)
         found: list[Path] = []
-        heap = [(-forward[size], 0, size, 0.0, b"")]
-        pushed = 0
+        heap = [(forward[-1], len(chunk), 0.0, b"")]
+        leaving: list[float] = []  # the cheapest ways found so far to leave the paths already taken
         while heap and len(found) < self.best:
-            _, _, at, score, tail = heapq.heappop(heap)
-            if not at:
-                found.append((score, tail))
-                continue
-            for start, more, piece in into[at]:
-                pushed += 1
-                heapq.heappush(heap, (-(forward[start] + more + score), pushed, start, more + score, piece + tail))
+            total, at, behind, tail = heapq.heappop(heap)
+            # Going on along the forward pass costs exactly what the heuristic said, so nothing can come before it.
+            while at:
+                onward = back[at]
+                for edge in into[at]:
+                    if edge is not onward:
+                        through = forward[edge[0]] + edge[1] + behind
+                        if len(leaving) < self.best - 1 or through < leaving[-1]:
+                            insort(leaving, through)
+                            del leaving[self.best - 1 :]
+                            heapq.heappush(heap, (through, edge[0], edge[1] + behind, edge[2] + tail))
+                at, cost, piece = onward
+                behind += cost
+                tail = piece + tail
+            found.append((total, tail))
         return found
 
     def encode(self, text: str) -> list[Path]:
@@ -110,37 +170,48 @@ class PieceEncoder:
 
         A space is put before the text, as SentencePiece does.
         """
-        kept = self._kept
-        paths = []
-        for chunk in _CHUNKS(" " + text):
-            found = kept.get(chunk)
-            if found is None:
-                found = self.chunk_paths(chunk)
-                if len(chunk) <= KEPT_CHARS:
-                    if len(kept) >= KEPT_CHUNKS:
-                        kept.clear()
-                    kept[chunk] = found
-            paths.append(found)
-        choice = [p[0][1] for p in paths]
-        total = sum([p[0][0] for p in paths])
-        # Leaving the best path costs least in best - 1 chunks; no other chunk is needed for the n best.
-        cheapest = heapq.nsmallest(self.best - 1, ((p[0][0] - p[1][0], i) for i, p in enumerate(paths) if len(p) > 1))
+        chunks = _CHUNKS(" " + text)
+        costs, ids, gaps = map(list, zip(*map(self._kept.__getitem__, chunks), strict=True))
+        paths: dict[int, list[Path]] = {}
+        # Leaving the best path is cheapest in best - 1 of the chunks; the n best need no other.
         options: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for _, i in cheapest:
+        for _ in range(self.best - 1):
+            gap = min(gaps)
+            if gap == NEVER:
+                break
+            i = gaps.index(gap)
+            gaps[i] = NEVER
+            paths[i] = self.chunk_paths(chunks[i])
             options = heapq.nsmallest(
                 self.best,
-                ((cost + paths[i][0][0] - score, changed + ((i, k),) if k else changed) for cost, changed in options for k, (score, _) in enumerate(paths[i])),
+                [(more + cost - paths[i][0][0], changed + ((i, k),) * (k > 0)) for more, changed in options for k, (cost, _) in enumerate(paths[i])],
             )
+        total = sum(costs)
         out = []
-        for cost, changed in options:
+        for more, changed in options:
+            chosen = ids.copy() if changed else ids
             for i, k in changed:
-                choice[i] = paths[i][k][1]
-            out.append((total - cost, b"".join(choice)))
-            for i, _ in changed:
-                choice[i] = paths[i][0][1]
+                chosen[i] = paths[i][k][1]
+            out.append((-total - more, b"".join(chosen)))
         return out
 
 
+class _Chunks(dict):
+    """What ``find`` returns for a chunk, found when first asked for; a full store starts anew."""
+
+    def __init__(self, find):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, chunk: str) -> tuple[float, bytes, float]:
+        value = self._find(chunk)
+        if len(chunk) <= KEPT_CHARS:
+            if len(self) >= KEPT_CHUNKS:
+                self.clear()
+            self[chunk] = value
+        return value
+
+
 _encoders: dict[int, PieceEncoder] = {}
 
 

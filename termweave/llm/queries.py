@@ -92,11 +92,11 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, tables: str) -> DataFrame:
-    """The three best piece segmentations of every document, with checksums of their ids and of the text they decode to."""
+    """The three best piece segmentations of every document, with checksums of their ids and, for the best, of the text they decode to."""
     pieces = share_pieces(spark, default_tokenizer("piece_bpe_32k.model"))
     return encode_pieces(table(spark, tables, "documents"), pieces).select(
         "doc_id", "rank", "score",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
-        F.crc32(decode_pieces("ids", pieces)).alias("text_crc32"),
+        F.crc32(decode_pieces(F.when(F.col("rank") == 1, F.col("ids")), pieces)).alias("text_crc32"),
     )
