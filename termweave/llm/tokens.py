@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 ID_TYPE = np.dtype("<u4")
-KEPT_WORDS = 400_000
+KEPT_WORDS = 700_000
 KEPT_CHARS = 64
 
 #: The split pattern of the word-level tokenizers that can be encoded word by word.
@@ -56,7 +57,8 @@ class TokenEncoder:
         self._model = self._tokenizer.model
         self._end = np.array([end_id], ID_TYPE).tobytes()
         self._word_level = _is_word_level(json.loads(definition))
-        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._has_added = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._byte_names = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self._words = _Kept(self._encode_word)
@@ -71,12 +73,13 @@ class TokenEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if not _LATIN(chunk) or any(t in chunk for t in self._added):
+        if not _LATIN(chunk) or self._has_added(chunk):
             return self._encode_text(chunk)
         return b"".join(map(self._words.__getitem__, _LATIN_WORDS(chunk.lower())))
 
     def _encode_word(self, word: str) -> bytes:
-        return np.array([t.id for t in self._model.tokenize(word.translate(self._byte_names))], ID_TYPE).tobytes()
+        spelled = word if word.isascii() else word.translate(self._byte_names)
+        return struct.pack(f"<{len(found := self._model.tokenize(spelled))}I", *[t.id for t in found])
 
 
 def _is_word_level(definition: dict) -> bool:
