@@ -79,6 +79,17 @@ def inverse_document_frequency(tf: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
+def reshuffled(column: str) -> F.Column:
+    """A string column without nulls as a computed one, for the aggregated side of a join.
+
+    Spark splits a skewed join partition only if both sides come straight
+    from a shuffle.  An aggregate on the join key is not shuffled again, so a
+    common term would stay in one task; a computed key is.  The aggregated
+    side is small next to the other.
+    """
+    return F.coalesce(F.concat(F.col(column), F.lit("")), F.lit(""))
+
+
 def tfidf_weights(tf: DataFrame, n_docs: int, key: str = "file_id") -> DataFrame:
     """The TF table's columns plus ``df, idf, tfidf``, one row per (term, document).
 
@@ -89,7 +100,8 @@ def tfidf_weights(tf: DataFrame, n_docs: int, key: str = "file_id") -> DataFrame
     enough; otherwise it sort-merge joins and splits the partitions of very
     common terms (adaptive skew-join handling).
     """
-    idf = inverse_document_frequency(tf, n_docs)
+    tf = tf.where("term is not null")  # said once, so that both uses of the table keep one plan
+    idf = inverse_document_frequency(tf, n_docs).withColumn("term", reshuffled("term"))
     return tf.join(idf, "term").withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 

@@ -19,6 +19,7 @@ from termweave.operators.counting import (
     document_frequency as document_frequency_of,
     inverse_document_frequency as idf_of,
     posting_lists as posting_lists_of,
+    reshuffled,
     term_frequency,
     tfidf_index,
     tfidf_weights as tfidf_weights_of,
@@ -215,12 +216,12 @@ def collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _per_collection_weights(corpus):
     """tfidf with N and df counted within each collection."""
     counts = attach_documents(doc_word_count(corpus), corpus, ["collection_id"])
-    tf = with_tf(counts)
+    tf = with_tf(counts).where("term is not null and collection_id is not null")
     n = corpus.docs.groupBy("collection_id").agg(F.count("*").alias("n_docs"))
     df = tf.groupBy("collection_id", "term").agg(F.count("tf").alias("df"))
-    stats_ = df.join(n, "collection_id").select(
+    stats_ = df.join(F.broadcast(n), "collection_id").select(  # one row per collection
         "collection_id",
-        "term",
+        reshuffled("term").alias("term"),
         F.log10(F.lit(1.0) + F.col("n_docs").cast("double") / F.col("df").cast("double")).alias("idf"),
     )
     return tf.join(stats_, ["collection_id", "term"]).select(
@@ -232,8 +233,10 @@ def per_collection_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Separate indexes per collection, written partitioned by collection."""
     weights = _per_collection_weights(_corpus(spark, tables_dir))
     out = jobs.storage.new_output_dir(spark, "per_collection_index")
-    weights.repartition("collection_id", "term").write.partitionBy("collection_id").parquet(out)
-    return spark.read.parquet(out).select("collection_id", "term", "file_id", "tfidf")
+    # By range, so that a common term's postings are spread over several writers.
+    spread_out = weights.repartitionByRange("collection_id", "term", "file_id")
+    spread_out.write.partitionBy("collection_id").parquet(out)
+    return spark.read.schema(weights.schema).parquet(out).select("collection_id", "term", "file_id", "tfidf")
 
 
 def per_collection_search(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY) -> DataFrame:
