@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from termweave.operators.learning import plsa_topics, spherical_kmeans
 from termweave.plans import queries
 
 
@@ -31,3 +32,32 @@ def test_ranker_gives_ranked_lists(spark, sf0001):
     for r in per:
         assert sorted(r.ranks) == list(range(1, len(r.ranks) + 1)) and len(r.ranks) <= 10
     assert got.where((F.col("relevance") < 0) | (F.col("relevance") > 1)).count() == 0
+
+
+def two_subjects(spark):
+    """Counts of 30 documents on two subjects that share no word but 'the'."""
+    rows = [("the", d, 1) for d in range(30)]
+    rows += [(f"{'sea' if d % 2 else 'rock'}{w}", d, 1 + (d + w) % 3) for d in range(30) for w in range(12) if (d + w) % 5]
+    return spark.createDataFrame(rows, "term string, file_id long, n long")
+
+
+def split_by(rows) -> set[frozenset]:
+    groups: dict = {}
+    for file_id, group in rows:
+        groups.setdefault(group, set()).add(file_id)
+    return {frozenset(g) for g in groups.values()}
+
+
+SUBJECTS = {frozenset(range(0, 30, 2)), frozenset(range(1, 30, 2))}
+
+
+def test_kmeans_separates_subjects(spark):
+    index = two_subjects(spark).select("term", "file_id", F.col("n").cast("double").alias("tfidf"))
+    found = spherical_kmeans(index, k=2).collect()
+    assert split_by((r.file_id, r.cluster) for r in found) == SUBJECTS
+
+
+def test_topics_separate_subjects(spark):
+    mixtures, _ = plsa_topics(two_subjects(spark), topics=2)
+    main = mixtures.groupBy("file_id").agg(F.max_by("topic", "weight").alias("topic")).collect()
+    assert split_by((r.file_id, r.topic) for r in main) == SUBJECTS
