@@ -41,9 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
+#: Encoded words that a worker keeps while packing: few, as executors still hold memory of the stages before.
+KEPT_WORDS = 150_000
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's pieces with their place in sequences of at most 4096 tokens."""
-    return pack_best_fit(document_pieces(docs, default_tokenizer()))
+    return pack_best_fit(document_pieces(docs, default_tokenizer(), kept_words=KEPT_WORDS))
 
 
 STAGES = [

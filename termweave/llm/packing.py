@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.common import spans_of, stored, texts_of
-from termweave.llm.tokens import ID_TYPE, encoder, share_tokenizer
+from termweave.llm.tokens import ID_TYPE, KEPT_WORDS, encoder, share_tokenizer
 
 SEQUENCE_TOKENS = 4096
 SPARE_TOKENS = 4
@@ -36,17 +36,22 @@ def document_pieces(
     text: str = "text",
     end_id: int = 1,
     sequence_tokens: int = SEQUENCE_TOKENS,
+    kept_words: int = KEPT_WORDS,
 ) -> DataFrame:
     """Token counts and checksums of every document, cut only where it exceeds a sequence.
 
     A null text is empty and has its end id alone.  Rows with equal keys are
     separate documents.  Other columns are ignored.
+
+    The pieces are stored, so texts are encoded once, by workers that do nothing
+    else: a packing step in the same tasks would double the workers, and each
+    keeps its own store of up to ``kept_words`` encoded words.
     """
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file)
     step = sequence_tokens * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, end_id).encode
+        encode = encoder(tokenizer, end_id, kept_words).encode
         for batch in batches:
             rows: list[tuple] = []
             for doc, value in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
@@ -61,7 +66,7 @@ def document_pieces(
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return documents.select(F.col(key).cast("long"), F.col(text)).mapInArrow(cut, PIECES)
+    return stored(documents.select(F.col(key).cast("long"), F.col(text)).mapInArrow(cut, PIECES), "pieces")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:

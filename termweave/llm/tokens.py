@@ -33,14 +33,15 @@ _CHUNKS = re.compile(r"[^ \t\n\r]+").findall
 class _Kept(dict):
     """Values by text, computed when first asked for; long texts aren't kept, and a full store starts anew."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, most: int):
         super().__init__()
         self._compute = compute
+        self._most = most
 
     def __missing__(self, text: str) -> bytes:
         value = self._compute(text)
         if len(text) <= KEPT_CHARS:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= self._most:
                 self.clear()
             self[text] = value
         return value
@@ -49,7 +50,7 @@ class _Kept(dict):
 class TokenEncoder:
     """Turns texts into little-endian unsigned 32-bit ids, each text ended by ``end_id``."""
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, kept_words: int = KEPT_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -61,8 +62,8 @@ class TokenEncoder:
         self._has_added = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._byte_names = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
-        self._words = _Kept(self._encode_word)
-        self._chunks = _Kept(self._encode_chunk)
+        self._words = _Kept(self._encode_word, kept_words)
+        self._chunks = _Kept(self._encode_chunk, kept_words)
 
     def encode(self, text: str) -> bytes:
         if not self._word_level:
@@ -96,7 +97,7 @@ def _is_word_level(definition: dict) -> bool:
     )
 
 
-_encoders: dict[int, TokenEncoder] = {}
+_encoders: dict[tuple[int, int, int], TokenEncoder] = {}
 
 
 def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -105,12 +106,12 @@ def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encoder(definition: Broadcast, end_id: int) -> TokenEncoder:
-    """This worker process's encoder for a shared tokenizer."""
-    key = zlib.crc32(definition.value.encode()) << 32 | end_id
+def encoder(definition: Broadcast, end_id: int, kept_words: int = KEPT_WORDS) -> TokenEncoder:
+    """This worker process's encoder for a shared tokenizer; 100,000 kept words take about 50 MB."""
+    key = (zlib.crc32(definition.value.encode()), end_id, kept_words)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TokenEncoder(definition.value, end_id)
+        _encoders[key] = TokenEncoder(definition.value, end_id, kept_words)
     return _encoders[key]
 
 
