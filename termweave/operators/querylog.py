@@ -110,3 +110,34 @@ def zero_hit_queries(requests: DataFrame, index_terms: DataFrame) -> DataFrame:
     return zero_hit_requests(requests, index_terms).groupBy("normalized_query").agg(
         F.count("*").alias("n_requests")
     )
+
+
+# Hashes that two terms share when one edit turns one into the other: the same
+# letter replaced, or one term equal to the other without a letter.
+_WITHOUT_LETTER = "concat(left(term, i - 1), substring(term, i + 1))"
+_LETTERS = "if(term = '', array(), sequence(1, char_length(term)))"
+_REPLACED = f"transform({_LETTERS}, i -> xxhash64(i, {_WITHOUT_LETTER}))"
+_SHORTER = f"transform({_LETTERS}, i -> xxhash64('%s', {_WITHOUT_LETTER}))"
+
+
+def term_suggestions(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``term, n_requests, suggestion, suggestion_df`` of the asked terms that the vocabulary lacks.
+
+    The suggestion is the term one inserted, deleted or replaced code point
+    away with the largest df, ties by code-point order; null if there is none.
+    Candidates share a hash with the asked term and are then verified, so no
+    term is compared with the whole vocabulary.
+    """
+    unknown = asked.join(vocabulary, "term", "left_anti").checkpoint()
+    longest = unknown.agg(F.max(F.length("term"))).first()[0] or 0
+    asked_keys = F.expr(f"concat({_REPLACED}, {_SHORTER % 'asked'}, array(xxhash64('known', term)))")
+    known_keys = F.expr(f"concat({_REPLACED}, {_SHORTER % 'known'}, array(xxhash64('asked', term)))")
+    left = unknown.select("term", F.explode(asked_keys).alias("edit"))
+    right = vocabulary.where(F.length("term") <= longest + 1).select(
+        F.col("term").alias("suggestion"), F.col("df").alias("suggestion_df"), F.explode(known_keys).alias("edit")
+    )
+    near = left.join(right, "edit").where(F.levenshtein("term", "suggestion") == 1)
+    best = near.groupBy("term").agg(
+        F.min(F.struct((-F.col("suggestion_df")).alias("order"), "suggestion", "suggestion_df")).alias("best")
+    )
+    return unknown.join(best, "term", "left").select("term", "n_requests", "best.suggestion", "best.suggestion_df")

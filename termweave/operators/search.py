@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from termweave.functions.text import normalized_query, query_pieces
 from termweave.sources.corpus import BROADCAST_DOCS_ROWS
 
+# Documents are dealt to this many blocks in a batch search, so that no task
+# holds all documents (and all queries) of a common term.
+DOCUMENT_BLOCKS = 32
+
 QUERY_TERMS_SCHEMA = "term string, qtf int"
 
 
@@ -151,7 +155,9 @@ def batch_top_documents(
     if docs_rows is not None and docs_rows <= BROADCAST_DOCS_ROWS:
         listing = F.broadcast(listing)
     located = index.select("term", key, "tfidf").join(listing, key)
-    matched = qterms.join(located, "term").where(
+    block = F.pmod(F.xxhash64(key), F.lit(DOCUMENT_BLOCKS)).cast("int")
+    in_blocks = qterms.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(DOCUMENT_BLOCKS - 1))))
+    matched = in_blocks.join(located.withColumn("block", block), ["term", "block"]).where(
         F.col("collection_id").isNull() | (F.col("collection_id") == F.col("doc_collection_id"))
     )
     scores = sum_scores(matched, ["normalized_query", "collection_id", key])

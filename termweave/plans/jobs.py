@@ -31,6 +31,7 @@ from termweave.sources.corpus import (
     listed_documents,
     numbered_document_lines,
     read_file_corpus,
+    read_text_directory,
 )
 from termweave.sources.postings import (
     quarantined_postings,
@@ -48,6 +49,11 @@ def _output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/")
 
 
+def document_columns(df: DataFrame) -> list[str]:
+    """The columns of an index, TF or counts table that say which document a row is about."""
+    return [c for c in df.columns if c not in ("term", "n", "tf", "df", "idf", "tfidf")]
+
+
 def with_file_names(df: DataFrame, corpus: Corpus) -> DataFrame:
     """Attach each document's file_name (joined once, after aggregation)."""
     return attach_documents(df, corpus, ["file_name"])
@@ -56,12 +62,15 @@ def with_file_names(df: DataFrame, corpus: Corpus) -> DataFrame:
 def write_packed_text(df: DataFrame, path: str, value: str) -> None:
     """Write ``term#####file_name<TAB>value`` lines sorted by term, then file_name.
 
+    A table without a ``file_name`` column is named by its document key.
     The sort is a range-partitioned global sort, so part files follow one
     another in order.  Refuses an existing path.
     """
+    keys = document_columns(df)
+    name = "file_name" if "file_name" in keys else keys[0]
     (
-        df.orderBy("term", "file_name", "file_id")
-        .select(packed_line(F.col("term"), F.col("file_name"), F.col(value)).alias("value"))
+        df.orderBy("term", name, *(k for k in keys if k != name))
+        .select(packed_line(F.col("term"), F.col(name).cast("string"), F.col(value)).alias("value"))
         .write.mode("errorifexists")
         .text(path)
     )
@@ -155,9 +164,10 @@ def build_index(
     n_docs: int | None = None,
     text: bool = True,
 ) -> str:
-    """Build and store the TF-IDF index of a file corpus in three stages.
+    """Build and store the TF-IDF index of any corpus in three stages.
 
-    1. ``<out>/tf``: the TF table (term, file_id, file_name, tf).
+    1. ``<out>/tf``: the TF table (term, the corpus's key, file_name if its
+       documents have one, tf).
     2. ``<out>/index``: derived from the *stored* TF table; N counts every
        listed document, also empty ones (``n_docs`` overrides it).  Sorted
        by term so Parquet statistics let a search skip row groups.
@@ -167,16 +177,17 @@ def build_index(
     again after a stop finishes the build, and calling it after a complete
     build changes nothing.  Returns the index folder.
     """
-    tf = with_file_names(term_frequency(corpus), corpus).select(
-        "term", "file_id", "file_name", "tf"
-    )
+    tf, keys = term_frequency(corpus), [corpus.key]
+    if "file_name" in corpus.docs.columns and corpus.key != "file_name":
+        tf, keys = with_file_names(tf, corpus), [corpus.key, "file_name"]
+    tf = tf.select("term", *keys, "tf")
     tf_path = run_stage(spark, f"{out_dir}/tf", lambda p: tf.write.parquet(p))
     stored_tf = spark.read.parquet(tf_path)
     n = document_count(corpus) if n_docs is None else n_docs
     index = (
-        tfidf_weights(stored_tf, n, "file_id")
-        .select("term", "file_id", "file_name", "tfidf")
-        .orderBy("term", "file_id")
+        tfidf_weights(stored_tf, n, corpus.key)
+        .select("term", *keys, "tfidf")
+        .orderBy("term", corpus.key)
     )
     index_path = run_stage(spark, f"{out_dir}/index", lambda p: index.write.parquet(p))
     if text:
@@ -205,8 +216,24 @@ def tfidf_index_job(
     return spark.read.parquet(build_index(spark, corpus, out))
 
 
+def published_merges(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders of the merges published for a build, oldest first.
+
+    Marker ``<out>/published-<n>`` names the n-th; a marker without a name
+    is still being written and doesn't count.
+    """
+    out = out_dir.rstrip("/")
+    merges: list[str] = []
+    while name := storage.read_marker(spark, f"{out}/published-{len(merges) + 1}"):
+        merges.append(f"{out}/{name}")
+    return merges
+
+
 def read_index(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The published index of a build folder; fails if the build is incomplete."""
+    """The newest published index of a build folder; fails if the build is incomplete."""
+    merges = published_merges(spark, out_dir)
+    if merges:
+        return spark.read.parquet(f"{merges[-1]}/index")
     path = completed_stage(spark, f"{out_dir.rstrip('/')}/index")
     if path is None:
         raise FileNotFoundError(f"no completed index under {out_dir}")
@@ -253,8 +280,19 @@ def search_job(
     ``<out>/scores``.  Every matching line counts, also repeats of a term
     and file name.  Returns ``file_name, score``.
     """
+    return search_postings(spark, read_table(spark, tables_dir, "stored_postings"), query, out_dir)
+
+
+def search_postings_directory(
+    spark: SparkSession, directory: str, query: str | None = "index report", out_dir: str | None = None
+) -> DataFrame:
+    """``search_job`` over a folder of packed text files, compressed ones included."""
+    return search_postings(spark, read_postings_text(spark, directory), query, out_dir)
+
+
+def search_postings(spark: SparkSession, stored: DataFrame, query: str | None, out_dir: str | None = None) -> DataFrame:
+    """Score file names from packed lines (part_file, line_no, line), as ``search_job`` describes."""
     out = _output_dir(spark, out_dir, "search_stored")
-    stored = read_table(spark, tables_dir, "stored_postings")
     quarantined_postings(stored).write.mode("errorifexists").parquet(f"{out}/quarantine")
     postings = valid_postings(stored).select("term", "file_name", "value")
     matched = match_terms(spark, postings, query, key="file_name", weight="value")
@@ -388,6 +426,30 @@ def search_stored_index(
 
     pieces = parse_query(spark, query)
     q = spark.createDataFrame(pieces, QUERY_TERMS_SCHEMA)
-    index = read_index(spark, build_dir).where(F.col("term").isin([t for t, _ in pieces]))
-    scores = sum_scores(index.join(F.broadcast(q), "term"), ["file_id", "file_name"])
-    return scores if k is None else top_k(scores, k)
+    index = read_index(spark, build_dir)
+    keys = document_columns(index)
+    found = index.where(F.col("term").isin([t for t, _ in pieces])).join(F.broadcast(q), "term")
+    scores = sum_scores(found, keys)
+    return scores if k is None else top_k(scores, k, keys[0])
+
+
+# ------------------------------------------------------------------ text directories
+
+
+def text_directory_index_job(spark: SparkSession, directory: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the index of a plain directory of text files: ``term, file_name, tfidf``."""
+    out = _output_dir(spark, out_dir, "directory_index")
+    build_index(spark, read_text_directory(spark, directory, key="file_name"), out)
+    return read_index(spark, out)
+
+
+def search_text_directory(
+    spark: SparkSession, directory: str, query: str | None = "index report", out_dir: str | None = None
+) -> DataFrame:
+    """Score a directory's files against one query; stores a table and sorted text, returns ``file_name, score``."""
+    out = _output_dir(spark, out_dir, "search_directory")
+    corpus = read_text_directory(spark, directory, key="file_name")
+    search(spark, tfidf_index(corpus), query, key="file_name").write.parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    write_scores_text(stored, f"{out}/scores")
+    return stored

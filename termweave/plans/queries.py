@@ -362,12 +362,9 @@ def stored_index_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File names in the stored index that match no current document."""
     docs = _start_state(spark, tables_dir)
     valid = valid_postings(_stored(spark, tables_dir))
-    names = docs.select("file_name").distinct()
-    return (
-        valid.join(names, "file_name", "left_anti")
-        .groupBy("file_name")
-        .agg(F.count("*").alias("n_lines"))
-    )
+    # Counted first: many lines name the same file.
+    counts = valid.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    return counts.join(docs.select("file_name"), "file_name", "left_anti")
 
 
 def stored_index_doc_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -599,3 +596,51 @@ def search_stored_index(spark: SparkSession, tables_dir: str, query: str | None
     build = jobs.storage.new_output_dir(spark, "tfidf_index")
     jobs.build_index(spark, _corpus(spark, tables_dir), build, text=False)
     return jobs.search_stored_index(spark, build, query)
+
+
+def search_results_with_lines(spark: SparkSession, tables_dir: str, query: str | None = DEFAULT_QUERY, k: int = 10) -> DataFrame:
+    """The k best documents for one query, each with its first line that holds the most query pieces."""
+    best = F.broadcast(top_documents(spark, tables_dir, query, k).checkpoint())  # k rows
+    raw = read_table(spark, tables_dir, "corpus_lines", spread=True).join(best.select("file_id"), "file_id", "left_semi")
+    docs = _start_state(spark, tables_dir).join(best.select("file_id"), "file_id", "left_semi")
+    pieces = F.array(*(F.lit(t) for t, _ in parse_query(spark, query))).cast("array<string>")
+    found = F.array_intersect(F.transform(tokens(F.col("line")), F.lower), pieces)
+    lines = numbered_document_lines(raw, docs).select("file_id", "line_no", "line", F.size(found).alias("n_terms"))
+    shown = F.max_by(F.struct("line_no", "line", "n_terms"), F.struct("n_terms", -F.col("line_no")))
+    per_document = lines.where("n_terms > 0").groupBy("file_id").agg(shown.alias("shown"))
+    return per_document.join(best, "file_id").select("rank", "file_id", "file_name", "shown.*")
+
+
+def stored_index_search_by_collection(
+    spark: SparkSession, tables_dir: str, query: str | None = "the report", collection_id: int = 1
+) -> DataFrame:
+    """Scores of one collection's file names against a query, from the stored text index."""
+    valid = valid_postings(_stored(spark, tables_dir)).select("term", "file_name", "value")
+    scores = sum_scores(match_terms(spark, valid, query, key="file_name", weight="value"), ["file_name"], weight="value")
+    names = _start_state(spark, tables_dir).where(F.col("collection_id") == collection_id).select("file_name")
+    return scores.join(names, "file_name", "left_semi")
+
+
+def query_term_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every logged query piece that no document holds, the most common index term one edit away."""
+    vocabulary = document_frequency(spark, tables_dir).checkpoint()
+    asked = query_terms(spark, tables_dir).groupBy("term").agg(F.count_distinct("request_id").alias("n_requests"))
+    return querylog.term_suggestions(asked, vocabulary)
+
+
+def text_tables_search_job(spark: SparkSession, tables_dir: str, query: str | None = DOCUMENTS_QUERY) -> DataFrame:
+    """Store one index each for documents, pages and conversations; score a query from the stored indexes."""
+    sources = {
+        "documents": _documents_corpus(spark, tables_dir),
+        "pages": text_corpus(read_table(spark, tables_dir, "pages", spread=True), "page_id", "html"),
+        "conversations": text_corpus(read_table(spark, tables_dir, "conversations", spread=True).dropDuplicates(), "conv_id"),
+    }
+    found = None
+    for source, corpus in sources.items():
+        build = jobs.storage.new_output_dir(spark, f"{source}_index")
+        jobs.build_index(spark, corpus, build, text=False)
+        scores = jobs.search_stored_index(spark, build, query).select(
+            F.lit(source).alias("source"), F.col(corpus.key).cast("long").alias("doc_key"), "score"
+        )
+        found = scores if found is None else found.unionByName(scores)
+    return found
