@@ -9,6 +9,7 @@ work before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweave.llm.common import stored, table
 from termweave.llm.packing import document_pieces, pack_best_fit
@@ -31,13 +32,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; repeated ids leave one row.
+    """The document with the smallest id of each near-duplicate group, also among rows that share an id.
 
     Rows without an id can't be told apart by others and stay.
     """
-    found = near_duplicates(docs.where("doc_id is not null"))
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # An id may be repeated with another text; both together name a row, and copies of it are near duplicates.
+    rows = docs.where("doc_id is not null").withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    first = near_duplicates(rows, key="_row").where("_row = component_id").select("_row").distinct()
+    kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
     return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 

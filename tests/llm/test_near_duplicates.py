@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from termweave.llm.components import connected_components
 from termweave.llm.simhash import fingerprint, near_duplicates, near_links, trie_components
 
@@ -71,3 +72,11 @@ def test_odd_documents(spark):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")).collect()
     assert sorted((str(r.doc_id), r.component_id) for r in got) == [("2", 2), ("2", 2), ("4", 4), ("5", 2), ("7", 7), ("9", 4), ("None", 2)]
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_near_copies_are_dropped_when_ids_repeat(spark):
+    """The ids are repeated on purpose."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(200)) for x in "abc")
+    rows = [(1, a), (2, b), (2, a), (2, c), (2, c), (3, b), (None, a)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, a), (1, a), (2, b), (2, c)]
