@@ -70,12 +70,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "ve
     Both tables hold a long key and an array of whole numbers; all arrays have
     one length.  A query never finds rows of its own key.  Ties go to the
     smaller key; fewer than k other vectors give fewer rows.  Null keys and
-    null arrays take no part.
+    null arrays take no part.  Identical rows of ``queries`` ask once;
+    repeated rows of ``vectors`` are each found.
     """
     # Both sides are dealt into blocks of bounded size and every two blocks meet in one group.
     have = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(F.col(key).alias("id"), F.col(vector).alias("x"))
     ask = queries.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(F.col(key).alias("id"), F.col(vector).alias("x"))
-    have, ask = stored(have, "vectors"), stored(ask, "queries")
+    have, ask = stored(have, "vectors"), stored(ask.distinct(), "queries")
     vector_blocks = max(-(-have.count() // BLOCK_VECTORS), 1)
     query_blocks = max(-(-ask.count() // BLOCK_QUERIES), 1)
 

@@ -34,6 +34,13 @@ def test_top_k_with_odd_vectors(spark):
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_query_rows_ask_once(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(8)] + [(7, [7, 1])], "vec_id long, vector array<long>")
+    queries = vectors.where("vec_id = 1")
+    got = top_k(vectors, queries.unionByName(queries), 4).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(1, 7, 8), (2, 7, 8), (3, 6, 7), (4, 5, 6)]
+
+
 def test_segmentations_are_the_best_of_all():
     pieces = PieceTable.load(default_tokenizer("piece_bpe_32k.model"))
     encoder, rng = PieceEncoder(pieces, 4), random.Random(3)
