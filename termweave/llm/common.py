@@ -46,6 +46,14 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(buckets)) < max_rows * buckets // total)
 
 
+def bounded_sample_each(rows: DataFrame, key: str, group: str, max_rows: int) -> DataFrame:
+    """All rows of every group of at most ``max_rows``, about that many of each larger one, chosen by a hash of the key."""
+    buckets = 1_000_000
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(buckets))
+    return rows.join(F.broadcast(sizes), group).where(place * F.col("_size") < max_rows * buckets).drop("_size")
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """Python strings of an Arrow string column, one at a time; null is the empty text."""
     for value in column:

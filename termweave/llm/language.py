@@ -19,6 +19,7 @@ from pyspark.sql.functions import arrow_udf
 
 from termweave.llm.common import texts_of
 
+#: Texts of each language that its profile is learned from.
 TRAINING_ROWS = 10_000
 PROFILE_GRAMS = 300
 UNKNOWN = "und"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.llm import quality as quality_model
-from termweave.llm.common import bounded_sample, fold, table
+from termweave.llm.common import bounded_sample_each, fold, table
 from termweave.llm.labelled import labelled_texts
 from termweave.llm.language import TRAINING_ROWS as LANGUAGE_ROWS
 from termweave.llm.language import fit_languages, language
@@ -68,7 +68,7 @@ def text_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 def text_language(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted language of every document, learned outside the held-out fold (one key in three)."""
     documents, held_out = table(spark, tables, "documents"), fold("doc_id", 3) == 1
-    profiles = fit_languages(bounded_sample(documents.where(~held_out & F.col("lang").isNotNull()), "doc_id", LANGUAGE_ROWS))
+    profiles = fit_languages(bounded_sample_each(documents.where(~held_out & F.col("lang").isNotNull()), "doc_id", "lang", LANGUAGE_ROWS))
     found = documents.select("doc_id", held_out.alias("held_out"), language("text", profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 

@@ -65,3 +65,11 @@ def test_languages(spark, data_root):
         profiles = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
         got = [r.l for r in texts.select(language("text", profiles).alias("l")).collect()]
         assert [x.lang for x in got] == ["und"] * 4 + (["en"] * 2 if rows else ["und"] * 2)
+
+
+def test_rare_languages_are_learned_from_large_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "LANGUAGE_ROWS", 50)
+    rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 5000 = 7, 'le mot juste', 'the right word') as text", "if(id % 5000 = 7, 'fr', 'en') as lang")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.text_language(spark, str(tmp_path)).where("doc_id % 5000 = 7").collect()
+    assert [r.lang_pred for r in found] == ["fr"] * 4
