@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,20 @@ def test_kmeans_separates_subjects(spark):
     assert split_by((r.file_id, r.cluster) for r in found) == SUBJECTS
 
 
+def test_kmeans_ends_only_when_every_document_is_settled(spark):
+    rng = np.random.default_rng(1)
+    subject, word = np.arange(2000)[:, None] % 3, np.arange(30) % 3
+    words = (rng.random((2000, 30)) < np.where(subject == word, 0.5, 0.175)).astype(float)
+    words[:, 0] += 1
+    rows = [(f"w{t}", int(d), float(words[d, t])) for d, t in zip(*np.nonzero(words), strict=True)]
+    found = spherical_kmeans(spark.createDataFrame(rows, "term string, file_id long, tfidf double"), k=3).collect()
+    cluster = np.array([r.cluster for r in sorted(found, key=lambda r: r.file_id)])
+    unit = words / np.linalg.norm(words, axis=1, keepdims=True)
+    centroids = np.stack([unit[cluster == c].sum(axis=0) for c in range(3)])
+    similarity = unit @ (centroids / np.linalg.norm(centroids, axis=1, keepdims=True)).T
+    assert (similarity[np.arange(2000), cluster] >= similarity.max(axis=1) - 1e-9).all()
+
+
 def test_topics_separate_subjects(spark):
     mixtures, _ = plsa_topics(two_subjects(spark), topics=2)
     main = mixtures.groupBy("file_id").agg(F.max_by("topic", "weight").alias("topic")).collect()
