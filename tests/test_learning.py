@@ -76,3 +76,14 @@ def test_topics_separate_subjects(spark):
     mixtures, _ = plsa_topics(two_subjects(spark), topics=2)
     main = mixtures.groupBy("file_id").agg(F.max_by("topic", "weight").alias("topic")).collect()
     assert split_by((r.file_id, r.topic) for r in main) == SUBJECTS
+
+
+def test_topics_part_long_documents(spark):
+    """Over many words the random start averages out, so the first steps hardly move the mixtures."""
+    terms = F.explode(F.sequence(F.lit(0), F.lit(599))).alias("w")
+    rows = spark.range(30).select(F.col("id").alias("file_id"), terms).where("(w + file_id) % 2 = 0")
+    counts = rows.select(F.concat(F.lit("w"), "w").alias("term"), "file_id", F.lit(3).cast("long").alias("n"))
+    mixtures, _ = plsa_topics(counts, topics=2)
+    main = mixtures.groupBy("file_id").agg(F.max_by("topic", "weight").alias("topic"), F.max("weight").alias("weight")).collect()
+    assert split_by((r.file_id, r.topic) for r in main) == SUBJECTS
+    assert min(r.weight for r in main) > 0.9
