@@ -6,18 +6,23 @@ row per document (or query and rank) with short digests of the real outputs.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.llm import quality as quality_model
+from termweave.llm.clustering import cluster_vectors
 from termweave.llm.common import bounded_sample_each, fold, table
 from termweave.llm.labelled import labelled_texts
 from termweave.llm.language import TRAINING_ROWS as LANGUAGE_ROWS
 from termweave.llm.language import fit_languages, language
+from termweave.llm.merkle import edited_fingerprints
 from termweave.llm.packing import document_pieces, pack_best_fit
 from termweave.llm.pieces import decode_pieces, encode_pieces, share_pieces
 from termweave.llm.quality import fit_quality
 from termweave.llm.repetition import quality_rules
+from termweave.llm.resampling import resample
 from termweave.llm.simhash import near_duplicates
 from termweave.llm.token_files import read_token_file, write_token_file
 from termweave.llm.tokens import default_tokenizer
@@ -100,3 +105,26 @@ def piece_segmentations(spark: SparkSession, tables: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         F.crc32(decode_pieces(F.when(F.col("rank") == 1, F.col("ids")), pieces)).alias("text_crc32"),
     )
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding, with the spread of the cluster and a checksum of its centroid."""
+    vectors = table(spark, tables, "embeddings").select("vec_id", whole_components("embedding", 64).alias("vector"))
+    found = cluster_vectors(vectors, 64)
+    spread = {r.cluster: r.inertia for r in found.assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    sums = [
+        (number, inertia, sum(spread.values()), sha256(",".join(map(str, found.centroids[number])).encode()).hexdigest())
+        for number, inertia in spread.items()
+    ]
+    described = spark.createDataFrame(sums, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.assigned.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Weight of every document towards the benchmark's wording, and the rank of the quarter that is drawn."""
+    return resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle fingerprint of every document, of an edited copy, and how near it is to that copy and to the next document."""
+    return edited_fingerprints(table(spark, tables, "documents"))
