@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termweave.operators.learning import plsa_topics, spherical_kmeans
 from termweave.plans import queries
+from termweave.storage import stored
 
 
 def test_kmeans_assigns_every_document_once(spark, sf0001):
@@ -87,3 +88,12 @@ def test_topics_part_long_documents(spark):
     main = mixtures.groupBy("file_id").agg(F.max_by("topic", "weight").alias("topic"), F.max("weight").alias("weight")).collect()
     assert split_by((r.file_id, r.topic) for r in main) == SUBJECTS
     assert min(r.weight for r in main) > 0.9
+
+
+def test_size_estimates_stay_level_over_many_rounds(spark):
+    """Joining a table with itself multiplies estimates; stored tables start from their real size each round."""
+    table = spark.range(20).withColumn("v", F.col("id"))
+    for _ in range(45):
+        table = stored(table.join(table.withColumnRenamed("v", "w"), "id").select("id", (F.col("v") + F.col("w")).alias("v")), "rounds")
+    assert int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 20
+    assert table.where("id = 1").first().v == 2**45
