@@ -59,18 +59,29 @@ def with_file_names(df: DataFrame, corpus: Corpus) -> DataFrame:
     return attach_documents(df, corpus, ["file_name"])
 
 
-def write_packed_text(df: DataFrame, path: str, value: str) -> None:
+def write_packed_text(df: DataFrame, path: str, value: str, quarantine: str | None = None) -> None:
     """Write ``term#####file_name<TAB>value`` lines sorted by term, then file_name.
 
     A table without a ``file_name`` column is named by its document key.
-    The sort is a range-partitioned global sort, so part files follow one
-    another in order.  Refuses an existing path.
+    Rows whose name would make a line read back differently (a leading '#',
+    '#####', tab, CR or LF) are set aside as a table in ``quarantine``;
+    without that folder they fail the write.  The sort is a range-partitioned
+    global sort, so part files follow one another in order.  Refuses an
+    existing path.
     """
     keys = document_columns(df)
     name = "file_name" if "file_name" in keys else keys[0]
+    text_name = F.col(name).cast("string")
+    ambiguous = ambiguous_file_name(text_name)
+    line = packed_line(F.col("term"), text_name, F.col(value))
+    if quarantine is None:
+        line = F.when(ambiguous, F.raise_error(F.concat(F.lit("name is ambiguous in packed text: "), text_name))).otherwise(line)
+    else:
+        df.where(ambiguous).write.mode("errorifexists").parquet(quarantine)
+        df = df.where(~ambiguous)
     (
         df.orderBy("term", name, *(k for k in keys if k != name))
-        .select(packed_line(F.col("term"), F.col(name).cast("string"), F.col(value)).alias("value"))
+        .select(line.alias("value"))
         .write.mode("errorifexists")
         .text(path)
     )
@@ -97,7 +108,8 @@ def doc_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Writes ``<out>/counts`` (Parquet: term, file_id, file_name, n) and
     ``<out>/text`` (``term#####file_name<TAB>n`` lines sorted by term, then
-    file_name).  Returns the stored table.
+    file_name; rows with ambiguous names in ``<out>/quarantine``).  Returns the
+    stored table.
     """
     out = _output_dir(spark, out_dir, "doc_word_count")
     corpus = read_file_corpus(spark, tables_dir)
@@ -106,7 +118,7 @@ def doc_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     counts.write.mode("errorifexists").parquet(f"{out}/counts")
     stored = spark.read.parquet(f"{out}/counts")
-    write_packed_text(stored, f"{out}/text", "n")
+    write_packed_text(stored, f"{out}/text", "n", f"{out}/quarantine")
     return stored
 
 
@@ -123,7 +135,7 @@ def term_frequency_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     tf.write.mode("errorifexists").parquet(f"{out}/tf")
     stored = spark.read.parquet(f"{out}/tf")
-    write_packed_text(stored, f"{out}/text", "tf")
+    write_packed_text(stored, f"{out}/text", "tf", f"{out}/quarantine")
     return stored
 
 
@@ -171,7 +183,8 @@ def build_index(
     2. ``<out>/index``: derived from the *stored* TF table; N counts every
        listed document, also empty ones (``n_docs`` overrides it).  Sorted
        by term so Parquet statistics let a search skip row groups.
-    3. ``<out>/text``: ``term#####file_name<TAB>tfidf`` lines.
+    3. ``<out>/text``: ``term#####file_name<TAB>tfidf`` lines; rows whose
+       file name can't be read back from such a line go to ``<out>/quarantine``.
 
     A stage whose committed output exists is not redone, so calling this
     again after a stop finishes the build, and calling it after a complete
@@ -192,7 +205,7 @@ def build_index(
     index_path = run_stage(spark, f"{out_dir}/index", lambda p: index.write.parquet(p))
     if text:
         stored = spark.read.parquet(index_path)
-        run_stage(spark, f"{out_dir}/text", lambda p: write_packed_text(stored, p, "tfidf"))
+        run_stage(spark, f"{out_dir}/text", lambda p: write_packed_text(stored, p, "tfidf", f"{out_dir}/quarantine/{p.rsplit('/', 1)[1]}"))
     return index_path
 
 
@@ -336,10 +349,8 @@ def index_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     index = with_file_names(tfidf_index(corpus), corpus)
     index.write.mode("errorifexists").parquet(f"{out}/index")
     stored = spark.read.parquet(f"{out}/index")
-    bad = ambiguous_file_name(F.col("file_name"))
-    stored.where(bad).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    exportable = stored.where(~bad)
-    write_packed_text(exportable, f"{out}/text", "tfidf")
+    write_packed_text(stored, f"{out}/text", "tfidf", f"{out}/quarantine")
+    exportable = stored.where(~ambiguous_file_name(F.col("file_name")))
     back = valid_postings(read_postings_text(spark, f"{out}/text")).select(
         "term", "file_name", F.col("value").alias("tfidf")
     )
@@ -453,3 +464,23 @@ def search_text_directory(
     stored = spark.read.parquet(f"{out}/table")
     write_scores_text(stored, f"{out}/scores")
     return stored
+
+
+# ------------------------------------------------------------------ several tables
+
+
+def index_text_tables(spark: SparkSession, corpora: dict[str, Corpus], out_dir: str | None = None) -> str:
+    """Store one index for each named corpus below a new folder; returns that folder."""
+    out = _output_dir(spark, out_dir, "text_tables")
+    for source, corpus in corpora.items():
+        build_index(spark, corpus, f"{out}/{source}", text=False)
+    return out
+
+
+def search_text_tables(spark: SparkSession, out_dir: str, query: str | None) -> DataFrame:
+    """``source, doc_key, score`` of a query over the indexes that ``index_text_tables`` stored; keys are whole numbers."""
+    found = spark.createDataFrame([], "source string, doc_key long, score double")
+    for source in storage.subdirs(spark, out_dir):
+        scores = search_stored_index(spark, f"{out_dir}/{source}", query)
+        found = found.unionByName(scores.select(F.lit(source).alias("source"), F.col(scores.columns[0]).cast("long").alias("doc_key"), "score"))
+    return found

@@ -628,19 +628,16 @@ def query_term_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return querylog.term_suggestions(asked, vocabulary)
 
 
-def text_tables_search_job(spark: SparkSession, tables_dir: str, query: str | None = DOCUMENTS_QUERY) -> DataFrame:
-    """Store one index each for documents, pages and conversations; score a query from the stored indexes."""
+def text_tables_search_job(
+    spark: SparkSession, tables_dir: str, query: str | None = DOCUMENTS_QUERY, out_dir: str | None = None
+) -> DataFrame:
+    """Store one index each for documents, pages and conversations; score a query from the stored indexes.
+
+    An existing ``out_dir`` is refused; ``jobs.search_text_tables`` answers more queries from it.
+    """
     sources = {
         "documents": _documents_corpus(spark, tables_dir),
         "pages": text_corpus(read_table(spark, tables_dir, "pages", spread=True), "page_id", "html"),
         "conversations": text_corpus(read_table(spark, tables_dir, "conversations", spread=True).dropDuplicates(), "conv_id"),
     }
-    found = None
-    for source, corpus in sources.items():
-        build = jobs.storage.new_output_dir(spark, f"{source}_index")
-        jobs.build_index(spark, corpus, build, text=False)
-        scores = jobs.search_stored_index(spark, build, query).select(
-            F.lit(source).alias("source"), F.col(corpus.key).cast("long").alias("doc_key"), "score"
-        )
-        found = scores if found is None else found.unionByName(scores)
-    return found
+    return jobs.search_text_tables(spark, jobs.index_text_tables(spark, sources, out_dir), query)

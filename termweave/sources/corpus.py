@@ -14,15 +14,13 @@ land in a single task.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termweave import storage
 from termweave.functions.text import clean_stored_line, split_cr, split_text_lines
+from termweave.sources.directory import visible_files, visible_lines
 from termweave.sources.tables import read_table
 
 # Lines of one file are numbered in blocks of 2**26 bytes of line offsets, so
@@ -206,31 +204,16 @@ def numbered_document_lines(raw_lines: DataFrame, docs: DataFrame, n_docs: int |
     ).unionByName(empty_docs)
 
 
-def _decoded(uri) -> F.Column:
-    """A percent-encoded file name decoded ('+' is literal in file names)."""
-    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
-
-
 def read_text_directory(spark: SparkSession, path: str, key: str = "doc_id") -> Corpus:
     """A corpus from one flat directory of text files, keyed by file name.
 
     Every visible file directly in ``path`` is a document named by its
-    base name, which ``key`` holds; files in subdirectories (also in ones
-    named like partitions) and names starting with '_' or '.' are left out.  Files are read line by line (compressed files are
-    decoded by their extension); bad bytes become U+FFFD.  A zero-byte file
-    yields no line, so the documents come from the scan's file listing,
-    which keeps empty files and so counts them in N.
+    base name, which ``key`` holds; see :func:`visible_lines` for which files
+    count and how they are read.  Bad bytes become U+FFFD.  A zero-byte file
+    yields no line, so the documents come from the file listing, which keeps
+    empty files and so counts them in N.
     """
-    root = re.sub(":/+", ":/", storage.qualified(spark, path))
-    text = spark.read.format("text").option("recursiveFileLookup", "true").load(path)
-    listed = [uri.rsplit("/", 1) for uri in text.inputFiles()]
-    names = [(name,) for parent, name in listed if re.sub(":/+", ":/", unquote(parent)) == root and name[0] not in "_."]
-    docs = spark.createDataFrame(names, "encoded string").select(_decoded(F.col("encoded")).alias(key))
-    parent = _decoded(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
-    lines = text.where(
-        (F.regexp_replace(parent, ":/+", ":/") == root) & ~is_hidden(F.col("_metadata.file_name"))
-    ).select(
-        _decoded(F.col("_metadata.file_name")).alias(key),
-        F.make_valid_utf8(F.col("value")).alias("line"),
-    )
+    names = [(name,) for name in visible_files(spark, path)]
+    docs = spark.createDataFrame(names, f"`{key}` string")
+    lines = visible_lines(spark, path).select(F.col("file_name").alias(key), F.make_valid_utf8(F.col("line")).alias("line"))
     return Corpus(docs=docs, lines=lines, key=key, n_docs=len(names))

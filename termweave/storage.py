@@ -74,6 +74,12 @@ def subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path``."""
+    fs, p = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, failing if it already exists."""
     fs, p = _fs(spark, path)

@@ -11,7 +11,8 @@ from termweave import storage
 from termweave.operators.querylog import term_suggestions
 from termweave.plans import jobs, queries
 from termweave.plans.maintenance import merge_changes_into_build
-from termweave.sources.corpus import read_file_corpus
+from termweave.sources.corpus import read_file_corpus, read_text_directory, text_corpus
+from termweave.sources.postings import read_postings_text
 
 from test_end_to_end import golden_dir
 from test_scoring import GOLDEN_SCORES
@@ -84,3 +85,44 @@ def test_result_lines_hold_most_pieces(spark, sf0001):
         line = min((-len(terms), no) for (file, no), terms in most.items() if file == r.file_id)
         assert (-r.n_terms, r.line_no) == line
     assert queries.search_results_with_lines(spark, sf0001, None).count() == 0
+
+
+def test_postings_folder_reads_direct_visible_files_only(spark, tmp_path):
+    """File names are made up: hidden ones, a folder like a partition, and an ending that file listings skip."""
+    root = tmp_path / "index"
+    files = {"part-1": 1, "part=x": 2, "b [1]._COPYING_": 4, "_a=1": 8, ".x": 16, "part=1/part-1": 32, "old/part-1": 64}
+    for name, value in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(f"word#####doc\t{value}\r\njunk\n")
+    (root / "empty").write_text("")
+    assert [r.score for r in jobs.search_postings_directory(spark, str(root), "Word").collect()] == [7.0]
+    texts = read_text_directory(spark, str(root))
+    assert {r.doc_id for r in texts.docs.collect()} == {"part-1", "part=x", "b [1]._COPYING_", "empty"}
+    assert {r.doc_id for r in texts.lines.collect()} == {"part-1", "part=x", "b [1]._COPYING_"}
+
+
+def test_ambiguous_names_never_reach_packed_text(spark, tmp_path):
+    rows = [(n, "red fish") for n in ("a.txt", "#b.txt", "c#####d", "e\tf", "g\nh")]  # made-up names
+    corpus = text_corpus(spark.createDataFrame(rows, "file_name string, text string"), "file_name")
+    jobs.build_index(spark, corpus, str(tmp_path / "build"))
+    back = read_postings_text(spark, jobs.completed_stage(spark, f"{tmp_path}/build/text"))
+    assert sorted(r.line.split("\t")[0] for r in back.collect()) == ["fish#####a.txt", "red#####a.txt"]
+    aside = spark.read.parquet(jobs.completed_stage(spark, f"{tmp_path}/build/quarantine"))
+    assert {r.file_name for r in aside.collect()} == {r[0] for r in rows[1:]} and aside.count() == 8
+    with pytest.raises(Exception, match="ambiguous"):
+        jobs.write_packed_text(aside, str(tmp_path / "text"), "tfidf")
+
+
+def test_text_tables_are_indexed_once_and_searched_often(spark, sf0001, tmp_path):
+    out = str(tmp_path / "tables")
+    first = queries.text_tables_search_job(spark, sf0001, "the license", out)
+    assert {r.source for r in first.collect()} == {"documents", "pages", "conversations"}
+    documents = {r.doc_id: round(r.score, 9) for r in queries.search_documents_table(spark, sf0001, "the license").collect()}
+    assert {r.doc_key: round(r.score, 9) for r in first.where("source = 'documents'").collect()} == documents
+    with pytest.raises(FileExistsError):
+        queries.text_tables_search_job(spark, sf0001, "the license", out)
+    stored = sorted(os.listdir(f"{out}/pages/index"))
+    again = jobs.search_text_tables(spark, out, "The  license")
+    assert again.exceptAll(first).count() == 0 == first.exceptAll(again).count()
+    assert sorted(os.listdir(f"{out}/pages/index")) == stored
+    assert jobs.search_text_tables(spark, out, None).count() == 0
