@@ -19,6 +19,9 @@ from termweave.sources.corpus import BROADCAST_DOCS_ROWS
 # holds all documents (and all queries) of a common term.
 DOCUMENT_BLOCKS = 32
 
+# Up to this many asked terms are written into the plan as a filter.
+PUSHED_TERMS = 10_000
+
 QUERY_TERMS_SCHEMA = "term string, qtf int"
 
 
@@ -66,6 +69,20 @@ def match_terms(
     )
 
 
+def keep_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """Index rows of the given ``terms``.
+
+    Up to PUSHED_TERMS distinct terms become a filter, which reaches the scan
+    of a stored index and the tokenizer of one computed on the fly; more are
+    left to a join.
+    """
+    distinct = terms.select("term").distinct()
+    found = [r.term for r in distinct.limit(PUSHED_TERMS + 1).collect()]
+    if len(found) > PUSHED_TERMS:
+        return index.join(distinct, "term", "left_semi")
+    return index.where(F.col("term").isin(found))
+
+
 def sum_scores(matched: DataFrame, keys: list[str], weight: str = "tfidf") -> DataFrame:
     """Sum matched weights per document, each counted qtf times."""
     return matched.groupBy(*keys).agg(F.sum(F.col(weight) * F.col("qtf")).alias("score"))
@@ -154,7 +171,7 @@ def batch_top_documents(
     listing = docs.select(key, F.col("collection_id").alias("doc_collection_id"))
     if docs_rows is not None and docs_rows <= BROADCAST_DOCS_ROWS:
         listing = F.broadcast(listing)
-    located = index.select("term", key, "tfidf").join(listing, key)
+    located = keep_terms(index.select("term", key, "tfidf"), qterms).join(listing, key)
     block = F.pmod(F.xxhash64(key), F.lit(DOCUMENT_BLOCKS)).cast("int")
     in_blocks = qterms.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(DOCUMENT_BLOCKS - 1))))
     matched = in_blocks.join(located.withColumn("block", block), ["term", "block"]).where(
@@ -169,3 +186,38 @@ def batch_top_documents(
     return reqs.join(best, on).select(
         reqs["request_id"], best["rank"], best[key], best["score"]
     )
+
+
+def rank_queries(queries: DataFrame, index: DataFrame, k: int = 10, key: str = "file_id") -> DataFrame:
+    """``normalized_query, rank, key, score``: the k best documents of every distinct normalized query.
+
+    Searches the whole index.  Documents are dealt to blocks, so a common term
+    of a common query is no single task's work.
+    """
+    asked = queries.select("normalized_query").where("normalized_query is not null").distinct()
+    pieces = asked.select("normalized_query", F.explode(F.split("normalized_query", " ")).alias("term"))
+    qterms = pieces.groupBy("normalized_query", "term").agg(F.count("*").alias("qtf"))
+    block = F.pmod(F.xxhash64(key), F.lit(DOCUMENT_BLOCKS)).cast("int")
+    in_blocks = qterms.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(DOCUMENT_BLOCKS - 1))))
+    matched = in_blocks.join(keep_terms(index.select("term", key, "tfidf"), qterms).withColumn("block", block), ["term", "block"])
+    return top_k_per_group(sum_scores(matched, ["normalized_query", key]), ["normalized_query"], k, key)
+
+
+def ranking_changes(queries: DataFrame, before: DataFrame, after: DataFrame, key: str = "file_id") -> DataFrame:
+    """How two rankings of the same queries differ: one row per row of ``queries``.
+
+    The rankings are :func:`rank_queries` rows.  Adds ``n_before``, ``n_after``,
+    ``n_kept`` (documents in both) and ``first_changed`` (another document, or
+    none, at rank 1) to the columns of ``queries``, which has one row per
+    normalized query.
+    """
+    old, new = (r.select("normalized_query", key, F.col("rank").alias(name)) for r, name in ((before, "old"), (after, "new")))
+    first = [F.max(F.when(F.col(name) == 1, F.col(key))) for name in ("old", "new")]
+    found = old.join(new, ["normalized_query", key], "full_outer").groupBy("normalized_query").agg(
+        F.count("old").alias("n_before"),
+        F.count("new").alias("n_after"),
+        F.count(F.col("old") + F.col("new")).alias("n_kept"),
+        (~first[0].eqNullSafe(first[1])).alias("first_changed"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("n_before", "n_after", "n_kept")]
+    return queries.join(found, "normalized_query", "left").select(*queries.columns, *counts, F.coalesce("first_changed", F.lit(False)).alias("first_changed"))

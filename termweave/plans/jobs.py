@@ -23,7 +23,7 @@ from termweave.operators.counting import (
     tfidf_index,
     tfidf_weights,
 )
-from termweave.operators.search import match_terms, parse_query, search, sum_scores
+from termweave.operators.search import QUERY_TERMS_SCHEMA, match_terms, parse_query, search, sum_scores, top_k
 from termweave.sources.corpus import (
     Corpus,
     attach_documents,
@@ -242,9 +242,15 @@ def published_merges(spark: SparkSession, out_dir: str) -> list[str]:
     return merges
 
 
-def read_index(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest published index of a build folder; fails if the build is incomplete."""
-    merges = published_merges(spark, out_dir)
+def read_index(spark: SparkSession, out_dir: str, version: int | None = None) -> DataFrame:
+    """A published index of a build folder; fails if the build is incomplete.
+
+    Version 0 is the build itself, version n the one after its n-th merge;
+    without a number the newest is read.
+    """
+    merges = published_merges(spark, out_dir)[:version]
+    if version and len(merges) < version:
+        raise FileNotFoundError(f"no version {version} under {out_dir}")
     if merges:
         return spark.read.parquet(f"{merges[-1]}/index")
     path = completed_stage(spark, f"{out_dir.rstrip('/')}/index")
@@ -433,15 +439,17 @@ def search_stored_index(
     ``file_id, file_name, score``, or the k best with a ``rank`` when k is
     given.
     """
-    from termweave.operators.search import QUERY_TERMS_SCHEMA, top_k
+    index = read_index(spark, build_dir)
+    scores = search_index(spark, index, query)
+    return scores if k is None else top_k(scores, k, document_columns(index)[0])
 
+
+def search_index(spark: SparkSession, index: DataFrame, query: str | None) -> DataFrame:
+    """The document columns of an index table and each matching document's ``score``."""
     pieces = parse_query(spark, query)
     q = spark.createDataFrame(pieces, QUERY_TERMS_SCHEMA)
-    index = read_index(spark, build_dir)
-    keys = document_columns(index)
     found = index.where(F.col("term").isin([t for t, _ in pieces])).join(F.broadcast(q), "term")
-    scores = sum_scores(found, keys)
-    return scores if k is None else top_k(scores, k, keys[0])
+    return sum_scores(found, document_columns(index))
 
 
 # ------------------------------------------------------------------ text directories
