@@ -9,23 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.storage import new_output_dir
-
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared work area and read it back.
-
-    The result has no lineage, so a lost executor never repeats (or changes)
-    the steps before it, and later joins see plain scans whose skewed
-    partitions Spark can split.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have, for a helper column beside its own."""
+    return "_" + "_".join(df.columns)
 
 
 def fold(key: str | Column, folds: int) -> Column:
@@ -43,15 +34,16 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     if total <= max_rows:
         return rows
     buckets = 1_000_000
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(buckets)) < max_rows * buckets // total)
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(buckets)) * total < max_rows * buckets)
 
 
 def bounded_sample_each(rows: DataFrame, key: str, group: str, max_rows: int) -> DataFrame:
     """All rows of every group of at most ``max_rows``, about that many of each larger one, chosen by a hash of the key."""
     buckets = 1_000_000
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    size = free_name(rows)
+    sizes = rows.groupBy(group).agg(F.count("*").alias(size))
     place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(buckets))
-    return rows.join(F.broadcast(sizes), group).where(place * F.col("_size") < max_rows * buckets).drop("_size")
+    return rows.join(F.broadcast(sizes), group).where(place * F.col(size) < max_rows * buckets).drop(size)
 
 
 def texts_of(column: pa.Array) -> Iterator[str]:

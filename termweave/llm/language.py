@@ -25,7 +25,9 @@ PROFILE_GRAMS = 300
 UNKNOWN = "und"
 LETTER_BITS = 21
 SPACE = ord(" ")
-_WORDS = re.compile(r"[^\W\d_]+").findall
+# ``\w`` also takes numerals that are no decimal digits, such as superscripts and fractions; all lie in the first two planes.
+_NUMERALS = "".join(c for c in map(chr, range(1 << 17)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+").findall
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

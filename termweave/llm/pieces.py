@@ -18,6 +18,7 @@ import zlib
 from bisect import insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -115,11 +116,11 @@ class PieceEncoder:
                         second[end] = cost
                 elif piece == 0:
                     break
-        at, ids = size, b""
+        at, ids = size, []
         while at:
             at, piece = back[at]
-            ids = piece + ids
-        return first[size], ids, second[size] - first[size]
+            ids.append(piece)
+        return first[size], b"".join(reversed(ids)), second[size] - first[size]
 
     def _lattice(self, chunk: str) -> list[list[tuple[int, float, bytes]]]:
         """For each position the pieces that end there: (start, cost, id)."""
@@ -145,10 +146,12 @@ class PieceEncoder:
             forward.append(cost)
             back.append(edge)
         found: list[Path] = []
-        heap = [(forward[-1], len(chunk), 0.0, b"")]
+        # Tails are linked pieces, so that paths share them; the number settles ties between entries.
+        heap: list[tuple[float, int, int, float, tuple]] = [(forward[-1], 0, len(chunk), 0.0, ())]
+        number = count(1)
         leaving: list[float] = []  # the cheapest ways found so far to leave the paths already taken
         while heap and len(found) < self.best:
-            total, at, behind, tail = heapq.heappop(heap)
+            total, _, at, behind, tail = heapq.heappop(heap)
             # Going on along the forward pass costs exactly what the heuristic said, so nothing can come before it.
             while at:
                 onward = back[at]
@@ -158,11 +161,15 @@ class PieceEncoder:
                         if len(leaving) < self.best - 1 or through < leaving[-1]:
                             insort(leaving, through)
                             del leaving[self.best - 1 :]
-                            heapq.heappush(heap, (through, edge[0], edge[1] + behind, edge[2] + tail))
+                            heapq.heappush(heap, (through, next(number), edge[0], edge[1] + behind, (edge[2], tail)))
                 at, cost, piece = onward
                 behind += cost
-                tail = piece + tail
-            found.append((total, tail))
+                tail = piece, tail
+            ids = []
+            while tail:
+                piece, tail = tail
+                ids.append(piece)
+            found.append((total, b"".join(ids)))
         return found
 
     def encode(self, text: str) -> list[Path]:

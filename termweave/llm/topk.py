@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.common import stored
+from termweave.storage import stored
+
 
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 2_048
@@ -67,8 +69,9 @@ def block_top_k(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, que
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "vec_id", vector: str = "vector") -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest inner products with ``vectors``.
 
-    Both tables hold a long key and an array of whole numbers; all arrays have
-    one length.  A query never finds rows of its own key.  Ties go to the
+    Both tables hold a long key and an array of whole numbers.  A query finds
+    only arrays of its own length, as others have no inner product with it, and
+    never rows of its own key.  Ties go to the
     smaller key; fewer than k other vectors give fewer rows.  Null keys and
     null arrays take no part.  Identical rows of ``queries`` ask once;
     repeated rows of ``vectors`` are each found.
@@ -85,7 +88,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "ve
         return rows.select("id", "x", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(key_: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        found = block_top_k(*_matrix(left), *_matrix(right), k) if left.num_rows and right.num_rows else []
+        sizes = [pc.list_value_length(side.column("x")) for side in (left, right)]
+        found = []
+        for length in set(sizes[0].unique().to_pylist()) & set(sizes[1].unique().to_pylist()):
+            own, asked = (side.filter(pc.equal(size, length)) for side, size in zip((left, right), sizes, strict=True))
+            found += block_top_k(*_matrix(own, length), *_matrix(asked, length), k)
         columns = list(zip(*found, strict=True)) or [()] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
@@ -99,9 +106,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "ve
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     flat = rows.column("x").combine_chunks().flatten().to_numpy()
-    return rows.column("id").to_numpy(), flat.reshape(rows.num_rows, -1)
+    return rows.column("id").to_numpy(), flat.reshape(rows.num_rows, length)
 
 
 def whole_components(embedding: str, scale: int = 1024) -> Column:

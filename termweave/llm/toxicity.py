@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from termweave.llm.common import stored, texts_of
+from termweave.llm.common import texts_of
+from termweave.storage import stored
 
 TRAINING_ROWS = 20_000
+#: Terms that get weights.  More of them overfit: with all terms of the sample, far fewer toxic texts are found.
 MAX_TERMS = 1 << 13
 MIN_TEXTS = 3
 FACTORS = 4

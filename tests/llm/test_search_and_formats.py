@@ -1,6 +1,7 @@
 """Exact top-k search, piece segmentations and chat formatting against brute force and round trips."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -34,6 +35,13 @@ def test_top_k_with_odd_vectors(spark):
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_other_lengths_are_not_compared(spark):
+    rows = [(0, [1, 2]), (1, [3, 4]), (2, [1, 2, 3]), (3, [0, 0, 1]), (4, []), (5, [5])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = {(r.query_id, r.vec_id): r.score for r in top_k(vectors, vectors, 5).collect()}
+    assert got == {(0, 1): 11, (1, 0): 11, (2, 3): 3, (3, 2): 3}
+
+
 def test_repeated_query_rows_ask_once(spark):
     vectors = spark.createDataFrame([(i, [i, 1]) for i in range(8)] + [(7, [7, 1])], "vec_id long, vector array<long>")
     queries = vectors.where("vec_id = 1")
@@ -63,6 +71,16 @@ def test_segmentations_are_the_best_of_all():
         assert len(set(got)) == len(got) and {i for _, i in got} <= {i for _, i in paths}
 
 
+def test_unbroken_text_takes_time_in_proportion():
+    encoder, took = PieceEncoder(PieceTable.load(default_tokenizer("piece_bpe_32k.model")), 3), []
+    for size in (100_000, 1_000_000):
+        begin = time.process_time()
+        found = encoder.encode("abcdefghij" * (size // 10))
+        took.append(time.process_time() - begin)
+        assert len({ids for _, ids in found}) == 3
+    assert took[1] < 25 * took[0]
+
+
 def test_pieces_decode_to_the_same_text(spark):
     texts = ["", None, " a  b\n\n▁ ", "漢字🎉\x00", "word " * 20_000, "twice", "twice"]
     pieces = share_pieces(spark, default_tokenizer("piece_bpe_32k.model"))

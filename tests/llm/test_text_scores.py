@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.llm import quality, queries, toxicity
+from termweave.llm.common import bounded_sample_each
 from termweave.llm.language import fit_languages, language
 from termweave.llm.repetition import quality_rules, repeated_prefixes
 
@@ -67,6 +68,16 @@ def test_languages(spark, data_root):
         assert [x.lang for x in got] == ["und"] * 4 + (["en"] * 2 if rows else ["und"] * 2)
 
 
+def test_numerals_are_no_letters_and_columns_may_clash(spark):
+    rows = [("the word", "en"), ("le mot", "fr")] * 3
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string").withColumn("_size", F.lit(1))
+    sample = bounded_sample_each(table, "doc_id", "lang", 100)
+    assert sample.count() == 6 and sorted(sample.columns) == sorted(table.columns)
+    profiles = fit_languages(sample)
+    found = {t: profiles.identify(t)[0] for t in ("²", "½ ⅔", "Ⅷ", "１２", "the²", "mot½")}
+    assert found == {"²": "und", "½ ⅔": "und", "Ⅷ": "und", "１２": "und", "the²": "en", "mot½": "fr"}
+
+
 def test_rare_languages_are_learned_from_large_tables(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "LANGUAGE_ROWS", 50)
     rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 5000 = 7, 'le mot juste', 'the right word') as text", "if(id % 5000 = 7, 'fr', 'en') as lang")
