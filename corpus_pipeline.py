@@ -11,17 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm.common import stored, table
+from termweave.llm.common import free_name, table
 from termweave.llm.packing import document_pieces, pack_best_fit
 from termweave.llm.queries import toxicity_model
 from termweave.llm.repetition import quality_rules
 from termweave.llm.simhash import near_duplicates
 from termweave.llm.tokens import default_tokenizer
 from termweave.llm.toxicity import THRESHOLD, toxicity
+from termweave.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold, by a model learned from the labelled ones."""
+    """Documents that score below the toxicity threshold, by a model learned from the labelled ones.
+
+    Null and empty texts hold no term and stay; rows without an id are scored like others.
+    """
     model = toxicity_model(docs, table(spark, sf_dir, "labels"))
     return docs.where(toxicity("text", model) < THRESHOLD)
 
@@ -37,9 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without an id can't be told apart by others and stay.
     """
     # An id may be repeated with another text; both together name a row, and copies of it are near duplicates.
-    rows = docs.where("doc_id is not null").withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    first = near_duplicates(rows, key="_row").where("_row = component_id").select("_row").distinct()
-    kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = free_name(docs)
+    rows = docs.where("doc_id is not null").withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    first = near_duplicates(rows, key=row).where(F.col(row) == F.col("component_id")).select(row).distinct()
+    kept = rows.join(first, row, "left_semi").dropDuplicates([row]).drop(row)
     return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
@@ -48,7 +53,10 @@ KEPT_WORDS = 150_000
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces with their place in sequences of at most 4096 tokens."""
+    """Every document's pieces with their place in sequences of at most 4096 tokens.
+
+    A null or empty text is one piece, its end token.
+    """
     return pack_best_fit(document_pieces(docs, default_tokenizer(), kept_words=KEPT_WORDS))
 
 
