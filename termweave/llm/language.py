@@ -25,9 +25,15 @@ PROFILE_GRAMS = 300
 UNKNOWN = "und"
 LETTER_BITS = 21
 SPACE = ord(" ")
+_WORDS = re.compile(r"[^\W\d_]+").findall
 # ``\w`` also takes numerals that are no decimal digits, such as superscripts and fractions; all lie in the first two planes.
-_NUMERALS = "".join(c for c in map(chr, range(1 << 17)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+").findall
+_NUMERALS = re.compile("[" + "".join(c for c in map(chr, range(1 << 17)) if c.isalnum() and not c.isalpha() and not c.isdecimal()) + "]")
+
+
+def letter_runs(text: str) -> list[str]:
+    """The text's runs of letters."""
+    words = _WORDS(text)
+    return words if "".join(words).isalpha() else _NUMERALS.sub(" ", " ".join(words)).split()
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +41,7 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
     Words have a space on both sides; n-grams reach over no word's end.
     """
-    words = _WORDS(text.lower())
+    words = letter_runs(text.lower())
     if not words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     a = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4").astype(np.int64)
