@@ -188,8 +188,8 @@ def batch_top_documents(
     )
 
 
-def rank_queries(queries: DataFrame, index: DataFrame, k: int = 10, key: str = "file_id") -> DataFrame:
-    """``normalized_query, rank, key, score``: the k best documents of every distinct normalized query.
+def query_scores(queries: DataFrame, index: DataFrame, key: str = "file_id") -> DataFrame:
+    """``normalized_query, key, score``: every document matching each distinct normalized query.
 
     Searches the whole index.  Documents are dealt to blocks, so a common term
     of a common query is no single task's work.
@@ -200,7 +200,12 @@ def rank_queries(queries: DataFrame, index: DataFrame, k: int = 10, key: str = "
     block = F.pmod(F.xxhash64(key), F.lit(DOCUMENT_BLOCKS)).cast("int")
     in_blocks = qterms.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(DOCUMENT_BLOCKS - 1))))
     matched = in_blocks.join(keep_terms(index.select("term", key, "tfidf"), qterms).withColumn("block", block), ["term", "block"])
-    return top_k_per_group(sum_scores(matched, ["normalized_query", key]), ["normalized_query"], k, key)
+    return sum_scores(matched, ["normalized_query", key])
+
+
+def rank_queries(queries: DataFrame, index: DataFrame, k: int = 10, key: str = "file_id") -> DataFrame:
+    """``normalized_query, rank, key, score``: the k best documents of every distinct normalized query."""
+    return top_k_per_group(query_scores(queries, index, key), ["normalized_query"], k, key)
 
 
 def ranking_changes(queries: DataFrame, before: DataFrame, after: DataFrame, key: str = "file_id") -> DataFrame:
