@@ -73,3 +73,5 @@ def test_batch_search_limits_before_shuffle(spark, sf001):
     df = batch_top_documents(read_table(spark, sf001, "query_log"), index, corpus.docs)
     plan = final_plan(df)
     assert "WindowGroupLimit" in plan
+    # A document's scores are summed where its postings lie; only the best leave their task.
+    assert not re.search(r"hashpartitioning\((normalized_query|search)#[^)]*file_id#", plan)
