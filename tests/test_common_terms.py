@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from termweave.operators.counting import tfidf_weights
+from termweave.operators.counting import stored_tf_weights, tfidf_weights
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -30,3 +30,11 @@ def test_common_term_is_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_weights_don_t_depend_on_how_many_terms_are_broadcast(spark):
+    rows = [(t, d, 1.0 + d / 8) for t, n in (("the", 40), ("of", 30), ("rare", 2), ("rarer", 1), ("rarest", 1)) for d in range(n)]
+    tf = spark.createDataFrame(rows, "term string, file_id long, tf double")
+    want = sorted(tfidf_weights(tf, 50).select("term", "file_id", "tfidf").collect())
+    for most in (2, 4, 5):
+        assert sorted(stored_tf_weights(tf, 50, most).select("term", "file_id", "tfidf").collect()) == want

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators.counting import corpus_size, doc_word_count
-from termweave.plans.jobs import write_packed_text, write_scores_text
-from termweave.sources.corpus import read_text_directory
+from termweave.plans.jobs import write_index, write_packed_text, write_scores_text
+from termweave.sources.corpus import cleaned_lines, read_text_directory
 from termweave.sources.postings import classify_lines, read_postings_text, valid_postings
 
 
@@ -93,3 +93,22 @@ def test_scores_text_sorted_without_header(spark, tmp_path):
     write_scores_text(df.coalesce(1), path)
     lines = [l for f in sorted(os.listdir(path)) if f.startswith("part-") for l in open(os.path.join(path, f)).read().splitlines()]
     assert lines == ["a.txt\t1.5", "b.txt\t2.0"]
+
+
+def test_neighbouring_lines_are_counted_in_one_task(spark):
+    lines = spark.range(0, 4_000, numPartitions=8).selectExpr("id % 40 AS file_id", "id AS line_offset", "concat('line ', id) AS line")
+    docs = spark.range(40).withColumnRenamed("id", "file_id")
+    placed = cleaned_lines(lines.union(lines), docs).withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("file_id").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+    assert {(r.n, r.tasks) for r in tasks.collect()} == {(100, 1)}
+
+
+def test_packed_text_and_index_are_stored_small(spark, tmp_path):
+    tf = spark.createDataFrame([("b", 2, "y", 1.0), ("a", 1, "x", 2.0), ("a", 2, "y", 1.0)], "term string, file_id long, file_name string, tf double")
+    docs = tf.select("file_id", "file_name").distinct()
+    write_index(tf, 2, docs, 2, f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    assert sorted((r.term, r.file_id, r.file_name) for r in index.collect()) == [("a", 1, "x"), ("a", 2, "y"), ("b", 2, "y")]
+    write_packed_text(index, f"{tmp_path}/text", "tfidf")
+    names = [p.name for p in (tmp_path / "text").glob("part-*")]
+    assert names and all(n.endswith(".gz") for n in names)
