@@ -30,7 +30,8 @@ from pyspark.sql.functions import arrow_udf
 from termweave.llm.common import texts_of
 
 BEST = 3
-KEPT_CHUNKS = 500_000
+# About 330 bytes each, in every worker process.
+KEPT_CHUNKS = 150_000
 KEPT_CHARS = 48
 OUTPUT_BYTES = 1 << 23
 BYTE_PENALTY = 10.0
